@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mktlens.functions import sqltext as S
 from mktlens.functions.measures import pct_of, round_div, round_half_up, units
 from mktlens.operators.customers import customer_rollup
 from mktlens.operators.derive import DEFAULT_AS_OF, as_date
@@ -363,3 +364,55 @@ def feature_importance(model: PipelineModel, names=FEATURES):
     """(name, importance) pairs of the fitted forest, ascending by importance."""
     imp = model.stages[-1].featureImportances.toArray()
     return sorted(zip(names, (float(x) for x in imp)), key=lambda t: t[1])
+
+
+# ---------------------------------------------------------------------------
+# The same steps in plain SQL over the raw tables.
+
+_FEATURES_SQL = S.with_ctes(S.ORDERS_CTE) + """,
+feat AS (
+  SELECT CustomerID, count(*) AS TotalOrders, CAST(sum(Revenue) AS DECIMAL(28,2)) AS TotalRevenue,
+         CAST(sum(Revenue) AS DOUBLE) / count(*) AS AvgOrderValue, max(OrderDate) AS LastOrderDate,
+         min(OrderDate) AS FirstOrderDate, count(*) FILTER (WHERE IsReturn) AS TotalReturns,
+         CAST(DATE '2026-06-30' - max(OrderDate) AS BIGINT) AS DaysSinceLastOrder,
+         CAST(DATE '2026-06-30' - min(OrderDate) AS BIGINT) AS CustomerAge
+  FROM orders_c GROUP BY CustomerID
+),
+labels AS (
+  SELECT f.CustomerID, f.DaysSinceLastOrder, CAST(f.DaysSinceLastOrder > 90 AS BIGINT) AS IsChurned
+  FROM feat f JOIN customers c ON f.CustomerID = c.CustomerID
+)"""
+
+CUSTOMER_FEATURES_SQL = _FEATURES_SQL + "\nSELECT * FROM feat\n"
+
+CHURN_LABELS_SQL = _FEATURES_SQL + "\nSELECT * FROM labels\n"
+
+CLASS_BALANCE_SQL = _FEATURES_SQL + f"""
+SELECT count(*) AS Modelled, count(*) FILTER (WHERE IsChurned = 1) AS Churned, count(*) FILTER (WHERE IsChurned = 0) AS Active,
+       {S.pct('count(*) FILTER (WHERE IsChurned = 1)', 'count(*)', 1)} AS ChurnedPct,
+       {S.pct('count(*) FILTER (WHERE IsChurned = 0)', 'count(*)', 1)} AS ActivePct
+FROM labels
+"""
+
+
+def _code(col: str) -> str:
+    return f"""c_{col} AS (
+  SELECT {col}, CAST(row_number() OVER (ORDER BY {col}) - 1 AS BIGINT) AS code
+  FROM (SELECT DISTINCT c.{col} FROM labels l JOIN customers c ON l.CustomerID = c.CustomerID WHERE c.{col} IS NOT NULL)
+)"""
+
+
+ENCODE_CATEGORIES_SQL = _FEATURES_SQL + ",\n" + ",\n".join(_code(c) for c in ENCODED) + """
+SELECT l.CustomerID, a.code AS AcqChannel_enc, s.code AS Segment_enc, g.code AS Gender_enc
+FROM labels l JOIN customers c ON l.CustomerID = c.CustomerID
+LEFT JOIN c_AcqChannel a ON c.AcqChannel = a.AcqChannel
+LEFT JOIN c_Segment s ON c.Segment = s.Segment
+LEFT JOIN c_Gender g ON c.Gender = g.Gender
+"""
+
+CHURN_BY_CHANNEL_SQL = _FEATURES_SQL + f"""
+SELECT c.AcqChannel, count(*) AS Customers, count(*) FILTER (WHERE l.IsChurned = 1) AS Churned,
+       {S.pct('count(*) FILTER (WHERE l.IsChurned = 1)', 'count(*)', 1)} AS ChurnRatePct
+FROM labels l JOIN customers c ON l.CustomerID = c.CustomerID
+GROUP BY c.AcqChannel ORDER BY ChurnRatePct DESC
+"""

@@ -545,3 +545,23 @@ SELECT Customers, {S.rdiv(S.units('all_rev', 2), 'all_n * 100', 2)} AS AvgOrderV
        {S.rdiv(S.units('all_rev', 2) + ' * one * 100000', 'all_n * 100 * 1000000', 2)} AS Upside
 FROM c, a
 """
+
+
+def revenue_by_year_month(orders: DataFrame) -> DataFrame:
+    """Orders, exact revenue and unrounded mean order value by calendar year and month."""
+    return (
+        orders.groupBy(F.year("OrderDate").cast("long").alias("Year"), F.month("OrderDate").cast("long").alias("Month"))
+        .agg(
+            F.count(F.lit(1)).alias("Orders"),
+            F.sum("Revenue").cast("decimal(28,2)").alias("Revenue"),
+            (F.sum("Revenue").cast("double") / F.count(F.lit(1))).alias("AOV"),
+        )
+        .orderBy("Year", "Month")
+    )
+
+
+REVENUE_BY_YEAR_MONTH_SQL = _O + """
+SELECT CAST(year(OrderDate) AS BIGINT) AS Year, CAST(month(OrderDate) AS BIGINT) AS Month, count(*) AS Orders,
+       CAST(sum(Revenue) AS DECIMAL(28,2)) AS Revenue, CAST(sum(Revenue) AS DOUBLE) / count(*) AS AOV
+FROM orders_c GROUP BY 1, 2 ORDER BY 1, 2
+"""

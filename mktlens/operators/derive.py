@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mktlens.functions import sqltext as S
 from mktlens.functions.measures import col, floor_at_least
 
 DEFAULT_AS_OF = "2026-06-30"
@@ -411,3 +412,73 @@ def campaign_pacing(campaigns_built: DataFrame, max_points: int = 4) -> DataFram
         F.date_add("StartDate", offset).alias("PlanDate"),
         (F.col("Budget").cast("double") / F.col("n")).alias("DailyBudget"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same tables in plain SQL over the raw tables.
+
+BUILD_PRODUCTS_SQL = """
+SELECT ProductID, ProductName, Category, Price, CAST(round(Price * (1 - MarginPct), 2) AS DECIMAL(18,2)) AS CostPrice,
+       MarginPct, LaunchDate, IsActive
+FROM products
+"""
+
+BUILD_CAMPAIGNS_SQL = S.with_ctes(S.campaigns_cte()) + "SELECT * FROM camp_c\n"
+
+BUILD_POSTS_SQL = """
+SELECT PostID, Platform, ContentType, PostDate, PostTime, Caption, Hashtags, Reach, Impressions, CampaignID,
+       CampaignID IS NOT NULL AS IsSponsored, ProductID, coalesce(ContentType IN ('Reel', 'Video', 'Live'), FALSE) AS IsVideo
+FROM (SELECT DISTINCT * FROM posts)
+"""
+
+BUILD_ENGAGEMENT_SQL = S.with_ctes(S.POSTS_CTE, S.ENGAGEMENT_CTE) + "SELECT * FROM eng_c\n"
+
+BUILD_CAMPAIGN_DAILY_SQL = S.with_ctes(S.PERF_CTE) + """
+SELECT p.PerfID, p.CampaignID, c.Platform, p.Date, p.Spend, p.Impressions, p.Clicks, p.Conversions, p.Revenue,
+       p.ROAS, p.CPC, p.CPA, p.CTR, p.ConvRate
+FROM perf_c p LEFT JOIN campaigns c ON p.CampaignID = c.CampaignID
+"""
+
+BUILD_ORDERS_SQL = S.with_ctes(S.ORDERS_CTE) + "SELECT * FROM orders_c\n"
+
+BUILD_AUDIENCE_SQL = S.with_ctes(S.AUDIENCE_CTE) + "SELECT * FROM aud_b\n"
+
+BUILD_INFLUENCERS_SQL = S.with_ctes(S.INFLUENCERS_CTE) + "SELECT * FROM infl_c\n"
+
+CALENDAR_SQL = """
+WITH b AS (SELECT least((SELECT min(PostDate) FROM posts), (SELECT min(OrderDate) FROM purchases),
+                        (SELECT min(Date) FROM campaign_daily)) AS s),
+d AS (SELECT CAST(unnest(generate_series(s, DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS Date FROM b)
+SELECT Date, CAST(year(Date) AS BIGINT) AS Year, 'Q' || CAST(quarter(Date) AS VARCHAR) AS Quarter,
+       CAST(month(Date) AS BIGINT) AS Month, strftime(Date, '%B') AS MonthName, CAST(weekofyear(Date) AS BIGINT) AS Week,
+       strftime(Date, '%A') AS DayName, isodow(Date) >= 6 AS IsWeekend, strftime(Date, '%Y-%m') AS YearMonth
+FROM d
+"""
+
+CAMPAIGN_PACING_SQL = S.with_ctes(S.campaigns_cte()) + """,
+n AS (SELECT CampaignID, StartDate, Budget, greatest(CAST(EndDate - StartDate AS BIGINT), 1) AS n FROM camp_c),
+k AS (SELECT *, least(n, 4) AS k FROM n)
+SELECT CampaignID, CAST(d AS BIGINT) AS PointNo, CAST(StartDate + CAST((d * n) // k AS INTEGER) AS DATE) AS PlanDate,
+       CAST(Budget AS DOUBLE) / n AS DailyBudget
+FROM k, LATERAL (SELECT unnest(range(0, k)) AS d)
+"""
+
+OBJECTIVE_CONVERSION_LOOKUP_SQL = """
+SELECT CampaignID, Objective,
+       CASE Objective WHEN 'Brand Awareness' THEN 0.005 WHEN 'Lead Generation' THEN 0.04 WHEN 'Conversions' THEN 0.06
+                      WHEN 'Engagement' THEN 0.02 WHEN 'Retargeting' THEN 0.08 ELSE 0.03 END::DOUBLE AS ExpectedConvRate
+FROM campaigns
+"""
+
+
+def _key_sql(table: str, key: str, prefix: str, width: int, name: str | None = None) -> str:
+    return (
+        f"SELECT DISTINCT '{name or table}' AS TableName, {key} AS RawKey, "
+        f"'{prefix}' || CASE WHEN length(CAST({key} AS VARCHAR)) >= {width} THEN CAST({key} AS VARCHAR) "
+        f"ELSE lpad(CAST({key} AS VARCHAR), {width}, '0') END AS BusinessKey FROM {table} WHERE {key} IS NOT NULL"
+    )
+
+
+BUSINESS_KEYS_SQL = "\nUNION ALL\n".join(
+    [_key_sql(t, k, p, w) for t, k, p, w in BUSINESS_KEY_FORMATS] + [_key_sql("posts", "PostID", "ENG", 5, "engagement")]
+) + "\n"

@@ -201,3 +201,16 @@ f AS (SELECT q1 - 1.5 * (q3 - q1) AS LowerFence, q3 + 1.5 * (q3 - q1) AS UpperFe
 SELECT OrderID, CustomerID, CAST(Revenue AS DOUBLE) AS Revenue, LowerFence, UpperFence
 FROM orders_c, f WHERE CAST(Revenue AS DOUBLE) < LowerFence OR CAST(Revenue AS DOUBLE) > UpperFence
 """
+
+
+def _null_sql() -> str:
+    from mktlens.schemas import RAW_SCHEMAS
+
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            parts.append(f"SELECT '{table}' AS TableName, '{f.name}' AS ColumnName, count(*) FILTER (WHERE \"{f.name}\" IS NULL) AS NullCount FROM {table}")
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE NullCount > 0\n"
+
+
+NULL_PROFILE_SQL = _null_sql()

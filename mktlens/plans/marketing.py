@@ -376,16 +376,7 @@ def segment_health(spark, root):
 
 
 def revenue_by_year_month(spark, root):
-    o = MarketingData(spark, root).orders
-    return (
-        o.groupBy(F.year("OrderDate").cast("long").alias("Year"), F.month("OrderDate").cast("long").alias("Month"))
-        .agg(
-            F.count(F.lit(1)).alias("Orders"),
-            F.sum("Revenue").cast("decimal(28,2)").alias("Revenue"),
-            (F.sum("Revenue").cast("double") / F.count(F.lit(1))).alias("AOV"),
-        )
-        .orderBy("Year", "Month")
-    )
+    return U.revenue_by_year_month(MarketingData(spark, root).orders)
 
 
 def category_segment_revenue(spark, root):
@@ -716,3 +707,44 @@ def key_findings(spark, root):
         scores,
         model_auc,
     )
+
+
+# ---------------------------------------------------------------------------
+# Row counts of the published tables, in plain SQL over the raw tables.
+
+def _counts_sql(named: dict[str, str], name_col: str) -> str:
+    from mktlens.functions import sqltext as S
+
+    ctes = S.with_ctes(*S.CONTENT_CTES, S.PERF_CTE, S.ORDERS_CTE, S.AUDIENCE_CTE, S.campaigns_cte())
+    rows = "\nUNION ALL\n".join(f"SELECT '{n}' AS {name_col}, count(*) AS Rows FROM ({q})" for n, q in named.items())
+    return ctes + rows + "\n"
+
+
+_TABLE_SOURCES = {
+    "products": "SELECT * FROM products",
+    "campaigns": "SELECT * FROM camp_c",
+    "posts": "SELECT * FROM posts_c",
+    "engagement": "SELECT * FROM eng_c",
+    "campaign_performance": "SELECT * FROM perf_c",
+    "orders": "SELECT * FROM orders_c",
+    "audience": "SELECT * FROM aud_b",
+    "influencers": "SELECT * FROM influencers",
+    "calendar": "SELECT * FROM range(CAST(DATE '2026-06-30' - least((SELECT min(PostDate) FROM posts), "
+    "(SELECT min(OrderDate) FROM purchases), (SELECT min(Date) FROM campaign_daily)) AS BIGINT) + 1)",
+    "customers": "SELECT * FROM customers",
+}
+
+LOAD_MARKETING_TABLES_SQL = _counts_sql(_TABLE_SOURCES, "TableName")
+
+DASHBOARD_REFRESH_SQL = _counts_sql(
+    {**_TABLE_SOURCES, "churn_predictions": "SELECT DISTINCT o.CustomerID FROM orders_c o JOIN customers c ON o.CustomerID = c.CustomerID"},
+    "ViewName",
+)
+
+WRITE_CLUSTERED_TABLES_SQL = (
+    "SELECT c.TableName, k.ClusterColumns, c.Rows FROM ("
+    + _counts_sql({n: _TABLE_SOURCES[n] for n, _ in CLUSTERING}, "TableName")
+    + ") c JOIN (VALUES "
+    + ", ".join(f"('{n}', '{', '.join(cols)}')" for n, cols in CLUSTERING)
+    + ") k(TableName, ClusterColumns) ON c.TableName = k.TableName\n"
+)

@@ -21,3 +21,13 @@ def export_encoding(df: DataFrame) -> DataFrame:
             c = F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(""))
         cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+EXPORT_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT OrderID, CustomerID, ProductID, Platform, OrderDate, Quantity, UnitPrice, IsReturn, CampaignID FROM purchases)
+SELECT o.OrderID, o.CustomerID, o.ProductID, o.Platform, coalesce(strftime(o.OrderDate, '%Y-%m-%d'), '') AS OrderDate,
+       o.Quantity, o.UnitPrice, CAST(o.Quantity * o.UnitPrice AS DECIMAL(18,2)) AS Revenue,
+       CAST(round(o.Quantity * o.UnitPrice * p.MarginPct, 2) AS DECIMAL(18,2)) AS Margin,
+       CAST(o.IsReturn AS BIGINT) AS IsReturn, o.CampaignID
+FROM o LEFT JOIN products p ON o.ProductID = p.ProductID
+"""

@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mktlens.functions import sqltext as S
+from mktlens.functions.measures import round_div, units
 from mktlens.operators import derive as D
 from mktlens.schemas import CAMPAIGN_DAILY, ENGAGEMENT, PURCHASES
 from mktlens.session import checkpoint_root, fresh_subdir, output_root
@@ -150,8 +152,6 @@ def spend_state(stream: DataFrame) -> DataFrame:
 
 
 def _spend_table(state: DataFrame) -> DataFrame:
-    from mktlens.functions.measures import round_div, units
-
     return state.select(
         "CampaignID",
         F.col("TotalSpend").cast("decimal(18,2)").alias("TotalSpend"),
@@ -185,3 +185,22 @@ def campaign_spend_stream(spark: SparkSession, root: str) -> DataFrame:
     run = fresh_subdir(checkpoint_root(spark), "campaign_spend")
     target = fresh_subdir(output_root(spark), "campaign_spend")
     return run_campaign_spend(spark, table_path(root, "campaign_daily"), target, run)
+
+
+# ---------------------------------------------------------------------------
+# What each stream converges to, in plain SQL over the raw tables.
+
+ENGAGEMENT_UPSERT_SQL = D.BUILD_ENGAGEMENT_SQL
+
+ORDERS_INGEST_SQL = D.BUILD_ORDERS_SQL
+
+CAMPAIGN_SPEND_SQL = """
+WITH d AS (SELECT DISTINCT * FROM campaign_daily),
+t AS (
+  SELECT CampaignID, CAST(sum(Spend) AS DECIMAL(18,2)) AS TotalSpend, CAST(sum(Revenue) AS DECIMAL(18,2)) AS TotalRevenue,
+         CAST(sum(Impressions) AS BIGINT) AS TotalImpressions, CAST(sum(Clicks) AS BIGINT) AS TotalClicks,
+         CAST(sum(Conversions) AS BIGINT) AS TotalConversions
+  FROM d GROUP BY CampaignID
+)
+SELECT *, """ + S.rdiv(S.units("TotalRevenue", 2), S.units("TotalSpend", 2), 2) + """ AS ROAS FROM t
+"""
