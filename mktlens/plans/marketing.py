@@ -9,6 +9,7 @@ Jobs that publish tables write them under :func:`mktlens.session.output_root`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,10 +138,18 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, out: str | None = No
 # ---------------------------------------------------------------------------
 # Loads
 
-def load_marketing_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Nightly load: write the ten analysis tables and report their row counts."""
+def load_marketing_tables(spark: SparkSession, root: str, out: str | None = None, parallel: int = 4) -> DataFrame:
+    """Nightly load: write the ten analysis tables and report their row counts.
+
+    The tables are independent, so up to ``parallel`` writes are submitted at
+    once; small dimension writes then fill executors left idle by the large
+    fact writes instead of queueing behind them.
+    """
     d = MarketingData(spark, root)
-    written = {name: _publish(spark, name, df, out) for name, df in d.analysis_tables().items()}
+    tables = d.analysis_tables()
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(_publish, spark, name, df, out) for name, df in tables.items()}
+        written = {name: f.result() for name, f in futures.items()}
     return P.row_count_audit(written).where(F.col("TableName") != "TOTAL")
 
 
