@@ -271,14 +271,17 @@ def sponsored_lift(rows: DataFrame) -> DataFrame:
     )
 
 
-def engagement_matrix(rows: DataFrame, types=None) -> DataFrame:
+# Content types in the order a matrix of them is shown.
+CONTENT_TYPES = ("Reel", "Carousel", "Static Image", "Story", "Video", "Article", "Poll", "Live")
+
+
+def engagement_matrix(rows: DataFrame, types=CONTENT_TYPES) -> DataFrame:
     """Mean EngagementRate with platforms as rows and content types as columns (absent cells NULL).
 
-    Passing ``types`` fixes the columns and avoids a pass to find them.
+    Fixing the column values avoids a pass to find them; posts of other or
+    NULL types are not shown.
     """
-    g = rows.groupBy("Platform")
-    g = g.pivot("ContentType", list(types)) if types is not None else g.pivot("ContentType")
-    return g.agg(F.avg(F.col("EngagementRate").cast("double")))
+    return rows.groupBy("Platform").pivot("ContentType", list(types)).agg(exact_mean("EngagementRate"))
 
 
 def engagement_distribution(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -419,3 +422,9 @@ SELECT SponsoredAvgReach, OrganicAvgReach, SponsoredAvgEngRate, OrganicAvgEngRat
        CASE WHEN sn > 0 AND o_n > 0 THEN """ + S.rdiv("(oe * sn - se * o_n) * 100", "se * o_n", 1) + """ END AS EngRateLiftPct
 FROM m
 """
+
+ENGAGEMENT_MATRIX_SQL = _C + "SELECT Platform, " + ", ".join(
+    f"CAST(sum(EngagementRate) FILTER (WHERE ContentType = '{t}') AS DOUBLE) / "
+    f"nullif(count(EngagementRate) FILTER (WHERE ContentType = '{t}'), 0) AS \"{t}\""
+    for t in CONTENT_TYPES
+) + " FROM content GROUP BY Platform\n"

@@ -244,6 +244,10 @@ def sponsored_lift(spark, root):
     return T.sponsored_lift(MarketingData(spark, root).content)
 
 
+def engagement_matrix(spark, root):
+    return T.engagement_matrix(MarketingData(spark, root).content)
+
+
 def engagement_distribution(spark, root):
     return T.engagement_distribution(MarketingData(spark, root).content)
 
