@@ -144,12 +144,15 @@ def latest_snapshots(engagement: DataFrame) -> DataFrame:
     )
 
 
-def engagement_metrics(snapshots: DataFrame, posts: DataFrame) -> DataFrame:
-    """Join current counters to their post and derive totals and rates."""
+def engagement_metrics(snapshots: DataFrame, posts: DataFrame, extra=()) -> DataFrame:
+    """Join current counters to their post (one row per PostID) and derive totals and rates.
+
+    ``extra`` names further post columns to carry along, so reports that need
+    post attributes get them from this single join.
+    """
     total = F.col("Likes") + F.col("Comments") + F.col("Shares") + F.col("Saves")
-    joined = snapshots.join(
-        posts.select("PostID", "Platform", "PostDate", "Reach", "Impressions"), "PostID", "inner"
-    )
+    needed = ["PostID", "Platform", "PostDate", "Reach", "Impressions"]
+    joined = snapshots.join(posts.select(*needed, *[c for c in extra if c not in needed]), "PostID", "inner")
     return joined.select(
         "EngagementID",
         "PostID",
@@ -161,12 +164,13 @@ def engagement_metrics(snapshots: DataFrame, posts: DataFrame) -> DataFrame:
         rate(total * 100, F.greatest("Reach", F.lit(1)), 4).alias("EngagementRate"),
         rate(F.col("Clicks") * 100, floor_at_least("Impressions", 1), 4).alias("CTR"),
         rate(F.col("Shares") * 100, F.greatest("Reach", F.lit(1)), 4).alias("VirScore"),
+        *extra,
     )
 
 
-def build_engagement(posts: DataFrame, engagement: DataFrame) -> DataFrame:
-    """Current engagement per known post; ``posts`` may be raw or built."""
-    return engagement_metrics(latest_snapshots(engagement), posts.dropDuplicates(["PostID"]))
+def build_engagement(posts: DataFrame, engagement: DataFrame, extra=()) -> DataFrame:
+    """Current engagement per known post from the raw posts and snapshots."""
+    return engagement_metrics(latest_snapshots(engagement), posts.dropDuplicates(["PostID"]), extra)
 
 
 def build_campaign_daily(campaign_daily: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ class MarketingData:
 
     @cached_property
     def engagement(self) -> DataFrame:
-        return D.build_engagement(self.posts, self.raw("engagement"))
+        return D.build_engagement(self.raw("posts"), self.raw("engagement"))
 
     @cached_property
     def campaign_performance(self) -> DataFrame:
@@ -90,7 +90,9 @@ class MarketingData:
     # derived inputs ----------------------------------------------------------
     @cached_property
     def content(self) -> DataFrame:
-        return T.content_rows(self.posts, self.engagement)
+        """Engagement rows with the post attributes content reports use, from one posts join."""
+        posts = self.raw("posts").withColumn("IsSponsored", F.col("CampaignID").isNotNull())
+        return D.build_engagement(posts, self.raw("engagement"), extra=T.POST_ATTRS)
 
     @cached_property
     def campaign_rows(self) -> DataFrame:
