@@ -361,11 +361,41 @@ def roc_auc(scored: DataFrame, label: str = "IsChurned", score: str = "ChurnProb
 
 
 def feature_importance(model: PipelineModel, names=FEATURES):
-    """(name, importance) pairs of the fitted forest, ascending by importance."""
+    """(name, importance) pairs of the fitted forest, ascending by importance.
+
+    The importances are a property of the fitted model (one number per
+    feature), so they are read from the model rather than computed over data.
+    """
     imp = model.stages[-1].featureImportances.toArray()
     return sorted(zip(names, (float(x) for x in imp)), key=lambda t: t[1])
 
 
+def feature_importance_frame(spark, model: PipelineModel, names=FEATURES) -> DataFrame:
+    """The forest's impurity importances as a DataFrame (Feature, Importance), ascending."""
+    return spark.createDataFrame(feature_importance(model, names), "Feature string, Importance double")
+
+
+def holdout_labels(customers: DataFrame, orders: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> tuple[DataFrame, DataFrame]:
+    """Leak-free alternative to :func:`churn_labels`: features and labels from separate periods.
+
+    Features use only orders up to ``as_of - days``; a buyer of that period is
+    churned when they place no order in the following ``days`` days. Returns
+    (features as of the cut-off, labels). Recency then no longer defines the
+    label, so the model has to learn churn rather than read it off a feature.
+    """
+    cut = F.date_sub(as_date(as_of), days)
+    before = orders.where(F.col("OrderDate") <= cut)
+    after = orders.where((F.col("OrderDate") > cut) & (F.col("OrderDate") <= as_date(as_of)))
+    feats = customer_features(before, cut)
+    returned = after.select("CustomerID").distinct().withColumn("_back", F.lit(True))
+    labels = (
+        feats.join(customers.select("CustomerID"), "CustomerID", "inner")
+        .join(returned, "CustomerID", "left")
+        .select("CustomerID", "DaysSinceLastOrder", F.when(F.col("_back"), 0).otherwise(1).cast("long").alias("IsChurned"))
+    )
+    return feats, labels
+
+
 # ---------------------------------------------------------------------------
 # The same steps in plain SQL over the raw tables.
 

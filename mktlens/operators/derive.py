@@ -144,6 +144,19 @@ def latest_snapshots(engagement: DataFrame) -> DataFrame:
     )
 
 
+POST_METRIC_COLUMNS = ("PostID", "Platform", "PostDate", "Reach", "Impressions")
+
+
+def unique_rows(df: DataFrame, cols) -> DataFrame:
+    """One row per key for tables whose repeated keys are exact copies of whole rows.
+
+    Projecting first and then taking distinct rows keeps only the needed
+    columns in the shuffle and uses a hash aggregation on them; it equals
+    ``dropDuplicates(key)`` because copies agree on every column.
+    """
+    return df.select(*cols).distinct()
+
+
 def engagement_metrics(snapshots: DataFrame, posts: DataFrame, extra=()) -> DataFrame:
     """Join current counters to their post (one row per PostID) and derive totals and rates.
 
@@ -151,7 +164,7 @@ def engagement_metrics(snapshots: DataFrame, posts: DataFrame, extra=()) -> Data
     post attributes get them from this single join.
     """
     total = F.col("Likes") + F.col("Comments") + F.col("Shares") + F.col("Saves")
-    needed = ["PostID", "Platform", "PostDate", "Reach", "Impressions"]
+    needed = list(POST_METRIC_COLUMNS)
     joined = snapshots.join(posts.select(*needed, *[c for c in extra if c not in needed]), "PostID", "inner")
     return joined.select(
         "EngagementID",
@@ -170,7 +183,8 @@ def engagement_metrics(snapshots: DataFrame, posts: DataFrame, extra=()) -> Data
 
 def build_engagement(posts: DataFrame, engagement: DataFrame, extra=()) -> DataFrame:
     """Current engagement per known post from the raw posts and snapshots."""
-    return engagement_metrics(latest_snapshots(engagement), posts.dropDuplicates(["PostID"]), extra)
+    cols = list(POST_METRIC_COLUMNS) + [c for c in extra if c not in POST_METRIC_COLUMNS]
+    return engagement_metrics(latest_snapshots(engagement), unique_rows(posts, cols), extra)
 
 
 def build_campaign_daily(campaign_daily: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -387,16 +401,29 @@ OBJECTIVE_CONVERSION_RATES = {
 DEFAULT_CONVERSION_RATE = 0.03
 
 
+def lookup_enrich(df: DataFrame, key: str, mapping, out: str, default=None) -> DataFrame:
+    """Attach reference data from a small fixed mapping, with a default for unlisted keys.
+
+    ``mapping`` is either a dict, inlined as a literal map so no join or
+    broadcast is needed, or a DataFrame of (key, value) reference rows,
+    left-joined and left to the planner to broadcast when it is small.
+    Matching is on exact values.
+    """
+    if isinstance(mapping, dict):
+        m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+        value = F.try_element_at(m, F.col(key))
+        return df.withColumn(out, F.coalesce(value, F.lit(default)) if default is not None else value)
+    k, v = mapping.columns[:2]
+    ref = mapping.select(F.col(k).alias(key), F.col(v).alias(out))
+    joined = df.join(ref, key, "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(default))) if default is not None else joined
+
+
 def objective_conversion_lookup(campaigns: DataFrame, rates=None, default=DEFAULT_CONVERSION_RATE) -> DataFrame:
-    """Attach ExpectedConvRate from a small fixed lookup (a literal map, no join)."""
+    """Attach ExpectedConvRate from the objective's expected conversion rate."""
     rates = OBJECTIVE_CONVERSION_RATES if rates is None else rates
-    mapping = F.create_map(*[x for k, v in rates.items() for x in (F.lit(k), F.lit(float(v)))])
-    looked = F.try_element_at(mapping, F.col("Objective"))
-    return campaigns.select(
-        "CampaignID",
-        "Objective",
-        F.coalesce(looked, F.lit(float(default))).alias("ExpectedConvRate"),
-    )
+    enriched = lookup_enrich(campaigns, "Objective", {k: float(v) for k, v in rates.items()}, "ExpectedConvRate", float(default))
+    return enriched.select("CampaignID", "Objective", "ExpectedConvRate")
 
 
 def campaign_pacing(campaigns_built: DataFrame, max_points: int = 4) -> DataFrame:

@@ -595,9 +595,15 @@ def churn_scores(spark: SparkSession, root: str, trees: int = 50, depth: int = 4
     )
 
 
+def write_predictions(spark: SparkSession, scored: DataFrame, out: str | None = None) -> DataFrame:
+    """Replace table churn_predictions with the scored buyers and return it read back."""
+    cols = ["CustomerID", "ChurnProbability", "ChurnPrediction", "ChurnRisk", "DaysSinceLastOrder", "TotalOrders", "TotalRevenue", "AvgOrderValue"]
+    return _publish(spark, "churn_predictions", scored.select(*cols), out)
+
+
 def churn_scoring(spark, root, out: str | None = None):
     """Train the churn forest and publish table churn_predictions (one row per buyer)."""
-    return _publish(spark, "churn_predictions", churn_scores(spark, root), out)
+    return write_predictions(spark, churn_scores(spark, root), out)
 
 
 def churn_evaluation(spark, root, trees: int = 100, depth: int = 6):
@@ -632,8 +638,8 @@ def churn_evaluation(spark, root, trees: int = 100, depth: int = 6):
     cm = M.confusion_counts(test).select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("Metric"), F.col(n).cast("double").alias("Value")) for n in ("tn", "fp", "fn", "tp")])).alias("m")
     ).select("m.Metric", F.lit("all").alias("Class"), "m.Value")
-    imp = spark.createDataFrame(
-        [(name, "feature", value) for name, value in M.feature_importance(model)], "Metric string, Class string, Value double"
+    imp = M.feature_importance_frame(spark, model).select(
+        F.col("Feature").alias("Metric"), F.lit("feature").alias("Class"), F.col("Importance").alias("Value")
     )
     return per_class.unionByName(means).unionByName(acc).unionByName(auc).unionByName(cm).unionByName(imp)
 

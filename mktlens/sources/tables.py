@@ -41,6 +41,27 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     writer.save(path)
 
 
+def write_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> None:
+    """Replace each table ``name`` under ``root`` with its DataFrame."""
+    for name, df in tables.items():
+        write_table(df, f"{root.rstrip('/')}/{name}", fmt)
+
+
+def parse_dates(df: DataFrame, cols, add_year_month: str | None = None) -> DataFrame:
+    """Turn text columns holding ISO dates into dates (unparseable text becomes NULL).
+
+    Columns that already are dates are kept. With ``add_year_month``, integer
+    Year and Month columns are added from that date column.
+    """
+    out = df
+    for c in cols:
+        if dict(out.dtypes)[c] == "string":
+            out = out.withColumn(c, F.try_to_date(F.col(c)))
+    if add_year_month:
+        out = out.withColumn("Year", F.year(add_year_month).cast("long")).withColumn("Month", F.month(add_year_month).cast("long"))
+    return out
+
+
 def write_and_count(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the table read back."""
     write_table(df, path, fmt)

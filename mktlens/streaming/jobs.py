@@ -64,7 +64,7 @@ _SNAPSHOT_FIELDS = ("SnapshotAt", "EngagementID", *D.COUNTERS, "Platform", "Post
 
 def engagement_state(stream: DataFrame, posts: DataFrame) -> DataFrame:
     """Streaming aggregate: per known PostID, the latest snapshot (SnapshotAt, then EngagementID)."""
-    attrs = posts.dropDuplicates(["PostID"]).select("PostID", "Platform", "PostDate", "Reach", "Impressions")
+    attrs = D.unique_rows(posts, D.POST_METRIC_COLUMNS)
     joined = stream.join(attrs, "PostID", "inner")
     return joined.groupBy("PostID").agg(F.max(F.struct(*_SNAPSHOT_FIELDS)).alias("s"))
 

@@ -287,3 +287,37 @@ def test_business_keys_pad_but_never_truncate(spark):
     df = spark.createDataFrame([(7,), (123456,)], "k long")
     got = [r.b for r in df.select(D.business_key("k", "PRD", 3).alias("b")).orderBy("k").collect()]
     assert got == ["PRD007", "PRD123456"]
+
+
+def test_parse_dates_and_year_month(spark):
+    from mktlens.sources.tables import parse_dates
+
+    df = spark.createDataFrame([("2025-02-03",), ("not a date",), (None,)], "OrderDate string")
+    got = [tuple(r) for r in parse_dates(df, ["OrderDate"], "OrderDate").collect()]
+    assert got == [(d("2025-02-03"), 2025, 2), (None, None, None), (None, None, None)]
+
+
+def test_lookup_enrich_from_dict_and_table(spark):
+    df = spark.createDataFrame([("Conversions",), ("Other",), (None,)], "Objective string")
+    got = [r.Rate for r in D.lookup_enrich(df, "Objective", {"Conversions": 0.06}, "Rate", 0.03).collect()]
+    assert got == [0.06, 0.03, 0.03]
+    ref = spark.createDataFrame([("Conversions", 0.06)], "k string, v double")
+    got = sorted((r.Objective or "", r.Rate) for r in D.lookup_enrich(df, "Objective", ref, "Rate", 0.03).collect())
+    assert got == [("", 0.03), ("Conversions", 0.06), ("Other", 0.03)]
+
+
+def test_holdout_labels_use_the_following_period(spark):
+    cust = raw(spark, "customers", [_customer(1), _customer(2), _customer(3)])
+    o = _orders(spark, [_order(1, 1, "2026-03-01"), _order(2, 1, "2026-05-01"), _order(3, 2, "2026-03-15"), _order(4, 3, "2026-05-01")])
+    feats, labels = M.holdout_labels(cust, o, "2026-06-30", 90)
+    assert sorted((r.CustomerID, r.IsChurned) for r in labels.collect()) == [(1, 0), (2, 1)]
+    assert {r.CustomerID: r.TotalOrders for r in feats.collect()} == {1: 1, 2: 1}
+
+
+def test_write_tables_replaces_content(spark, tmp_path):
+    from mktlens.sources.tables import write_tables
+
+    a = spark.createDataFrame([(1,), (2,)], "x long")
+    write_tables({"t": a}, str(tmp_path))
+    write_tables({"t": a.where("x = 1")}, str(tmp_path))
+    assert [r.x for r in spark.read.parquet(str(tmp_path / "t")).collect()] == [1]
