@@ -21,14 +21,13 @@ CAMPAIGN_ATTRS = ("CampaignName", "Objective", "Budget", "Status")
 
 
 def campaign_rows(perf: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Delivery rows with campaign attributes; ``perf`` is the built delivery table."""
-    attrs = campaigns.select("CampaignID", F.col("Platform").alias("CampaignPlatform"), *CAMPAIGN_ATTRS)
-    return (
-        perf.withColumnRenamed("ROAS", "DayROAS")
-        .join(attrs, "CampaignID", "inner")
-        .drop("Platform")
-        .withColumnRenamed("CampaignPlatform", "Platform")
-    )
+    """Delivery rows with campaign attributes (inner join: campaigns without delivery drop out).
+
+    ``perf`` holds delivery rows with per-day ratios; a Platform column there
+    is replaced by the campaign's.
+    """
+    attrs = campaigns.select("CampaignID", "Platform", *CAMPAIGN_ATTRS)
+    return perf.drop("Platform").withColumnRenamed("ROAS", "DayROAS").join(attrs, "CampaignID", "inner")
 
 
 def _money(c: str):

@@ -187,21 +187,19 @@ def build_engagement(posts: DataFrame, engagement: DataFrame, extra=()) -> DataF
     return engagement_metrics(latest_snapshots(engagement), unique_rows(posts, cols), extra)
 
 
-def build_campaign_daily(campaign_daily: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Daily delivery rows, each PerfID once, with per-day ratios and the campaign's platform."""
+DELIVERY_COLUMNS = ("PerfID", "CampaignID", "Date", "Spend", "Impressions", "Clicks", "Conversions", "Revenue")
+
+
+def delivery_metrics(campaign_daily: DataFrame) -> DataFrame:
+    """Delivery rows, each PerfID once, with per-day ROAS, CPC, CPA, CTR and ConvRate.
+
+    Zero divisors are floored (spend at one cent, clicks, conversions and
+    impressions at one), never an error or NULL.
+    """
     perf = campaign_daily.dropDuplicates(["PerfID"])
-    plat = campaigns.select("CampaignID", "Platform")
     spend = cents("Spend")
-    return perf.join(plat, "CampaignID", "left").select(
-        "PerfID",
-        "CampaignID",
-        "Platform",
-        "Date",
-        "Spend",
-        "Impressions",
-        "Clicks",
-        "Conversions",
-        "Revenue",
+    return perf.select(
+        *DELIVERY_COLUMNS,
         rate(cents("Revenue"), F.greatest(spend, F.lit(1)), 2).alias("ROAS"),
         rate(spend, F.greatest("Clicks", F.lit(1)) * 100, 2, DEC2).alias("CPC"),
         rate(spend, F.greatest("Conversions", F.lit(1)) * 100, 2, DEC2).alias("CPA"),
@@ -210,6 +208,13 @@ def build_campaign_daily(campaign_daily: DataFrame, campaigns: DataFrame) -> Dat
     )
 
 
+def build_campaign_daily(campaign_daily: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Daily delivery table: :func:`delivery_metrics` plus the campaign's platform (NULL if unknown)."""
+    plat = campaigns.select("CampaignID", "Platform")
+    out = delivery_metrics(campaign_daily).join(plat, "CampaignID", "left")
+    return out.select("PerfID", "CampaignID", "Platform", *DELIVERY_COLUMNS[2:], "ROAS", "CPC", "CPA", "CTR", "ConvRate")
+
+
 ORDER_COLUMNS = (
     "OrderID",
     "CustomerID",

@@ -41,9 +41,9 @@ def share_of_total(content_rows: DataFrame, audience: DataFrame, customers: Data
         F.lit("revenue_by_country").alias("Measure"), F.col("Country").alias("GroupValue"), _exact("v")
     )
     allv = reach.unionByName(followers).unionByName(seg).unionByName(ctry)
-    totals = allv.groupBy("Measure").agg(F.sum("v").alias("t"))
-    # four measure totals: a bounded broadcast
-    return allv.join(F.broadcast(totals), "Measure").select(
+    # one window partition per measure, holding one row per group of that measure
+    withtotal = allv.withColumn("t", F.sum("v").over(Window.partitionBy("Measure")))
+    return withtotal.select(
         "Measure",
         "GroupValue",
         F.col("v").cast("double").alias("Value"),

@@ -94,9 +94,14 @@ class MarketingData:
         posts = self.raw("posts").withColumn("IsSponsored", F.col("CampaignID").isNotNull())
         return D.build_engagement(posts, self.raw("engagement"), extra=T.POST_ATTRS)
 
+    @cached_property
+    def delivery(self) -> DataFrame:
+        """Delivery rows with per-day ratios, without the platform join of the published table."""
+        return D.delivery_metrics(self.raw("campaign_daily"))
+
     @cached_property
     def campaign_rows(self) -> DataFrame:
-        return C.campaign_rows(self.campaign_performance, self.campaigns)
+        return C.campaign_rows(self.delivery, self.campaigns)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -271,7 +276,7 @@ def roas_by_objective(spark, root):
 
 def top_campaigns(spark, root):
     d = MarketingData(spark, root)
-    return C.top_campaigns(d.campaign_performance, d.campaigns)
+    return C.top_campaigns(d.delivery, d.campaigns)
 
 
 def budget_utilisation(spark, root):
@@ -279,12 +284,12 @@ def budget_utilisation(spark, root):
 
 
 def monthly_campaign_trend(spark, root):
-    return C.monthly_campaign_trend(MarketingData(spark, root).campaign_performance)
+    return C.monthly_campaign_trend(MarketingData(spark, root).delivery)
 
 
 def worst_campaigns(spark, root):
     d = MarketingData(spark, root)
-    return C.worst_campaigns(d.campaign_performance, d.campaigns)
+    return C.worst_campaigns(d.delivery, d.campaigns)
 
 
 def campaign_pacing(spark, root):
@@ -311,7 +316,7 @@ def campaign_objective_profile(spark, root):
 
 def campaign_spend_revenue(spark, root):
     d = MarketingData(spark, root)
-    return C.campaign_spend_revenue(d.campaign_performance, d.campaigns)
+    return C.campaign_spend_revenue(d.delivery, d.campaigns)
 
 
 def roas_bands(spark, root):
