@@ -37,8 +37,8 @@ def test_plans_stay_on_the_jvm_without_cartesian_products(spark, small, job):
 
 def test_scans_read_only_needed_columns(spark, small):
     plan = _plan(plans.platform_performance(spark, small))
-    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert schemas and all("Caption" not in s for s in schemas)
+    schemas = re.findall(r"ReadSchema: (struct<\S*)", plan)
+    assert any("Reach" in s for s in schemas) and all("Caption" not in s for s in schemas)
 
 
 def test_filters_reach_the_scan(spark, small):
