@@ -571,20 +571,28 @@ def churn_by_channel(spark, root):
 
 
 def _train(d: MarketingData, trees: int, depth: int, seed: int = 42):
-    """Split, weight and fit; returns (model, frame with IsTest)."""
+    """Split, weight and fit; returns (model, persisted model frame with IsTest).
+
+    The model frame (one row per buyer, nine doubles) is persisted once and
+    serves both training and scoring, so the features, labels and split are
+    computed a single time; callers unpersist it when done. Persisted blocks
+    lost with an executor are recomputed from the plan, which is deterministic.
+    """
     split = M.stratified_split(d.labels, 0.2, seed)
     weights = M.balanced_weights(split)
-    frame = d.model_frame.join(split.select("CustomerID", "IsTest"), "CustomerID", "inner")
+    frame = (
+        d.model_frame.join(split.select("CustomerID", "IsTest"), "CustomerID", "inner")
+        .repartition("CustomerID")
+        .sortWithinPartitions("CustomerID")
+        .persist()
+    )
+    # two classes at most: a bounded broadcast
     train = frame.where(~F.col("IsTest")).join(F.broadcast(weights.select("IsChurned", "Weight")), "IsChurned", "inner")
-    train = train.repartition("CustomerID").sortWithinPartitions("CustomerID").persist()
     model = M.train_churn_model(train, trees, depth, seed)
-    train.unpersist()
     return model, frame
 
 
-def churn_scores(spark: SparkSession, root: str, trees: int = 50, depth: int = 4) -> DataFrame:
-    """Predictions for every buyer in customers: probability, prediction, risk band and history."""
-    d = MarketingData(spark, root)
+def _scores(d: MarketingData, trees: int, depth: int):
     model, frame = _train(d, trees, depth)
     scored = M.score_churn(model, frame).select("CustomerID", "ChurnProbability", "ChurnPrediction")
     hist = d.features.select("CustomerID", "DaysSinceLastOrder", "TotalOrders", "TotalRevenue", "AvgOrderValue")
@@ -597,7 +605,12 @@ def churn_scores(spark: SparkSession, root: str, trees: int = 50, depth: int = 4
         "TotalOrders",
         F.col("TotalRevenue").cast("decimal(18,2)").alias("TotalRevenue"),
         "AvgOrderValue",
-    )
+    ), frame
+
+
+def churn_scores(spark: SparkSession, root: str, trees: int = 50, depth: int = 4) -> DataFrame:
+    """Predictions for every buyer in customers: probability, prediction, risk band and history."""
+    return _scores(MarketingData(spark, root), trees, depth)[0]
 
 
 def write_predictions(spark: SparkSession, scored: DataFrame, out: str | None = None) -> DataFrame:
@@ -608,7 +621,10 @@ def write_predictions(spark: SparkSession, scored: DataFrame, out: str | None =
 
 def churn_scoring(spark, root, out: str | None = None):
     """Train the churn forest and publish table churn_predictions (one row per buyer)."""
-    return write_predictions(spark, churn_scores(spark, root), out)
+    scores, frame = _scores(MarketingData(spark, root), 50, 4)
+    published = write_predictions(spark, scores, out)
+    frame.unpersist()
+    return published
 
 
 def churn_evaluation(spark, root, trees: int = 100, depth: int = 6):
@@ -616,6 +632,8 @@ def churn_evaluation(spark, root, trees: int = 100, depth: int = 6):
     d = MarketingData(spark, root)
     model, frame = _train(d, trees, depth)
     test = M.score_churn(model, frame.where(F.col("IsTest"))).persist()
+    test.count()
+    frame.unpersist()
     report = M.classification_report(test)
     per_class = report.where(F.col("Class").isin("Active", "Churned")).select(
         "Class",

@@ -148,3 +148,47 @@ def test_budget_reallocation_against_direct_arithmetic(spark, odd):
     assert r.CurrentROAS == pytest.approx(g.R.sum() / g.S.sum(), rel=1e-12)
     assert r.ProjectedROAS == pytest.approx(new_rev / g.S.sum(), rel=1e-12)
     assert r.MovedSpend == pytest.approx(moved, rel=1e-12)
+
+
+def test_feature_matrix_against_pandas(spark, odd):
+    d = plans.MarketingData(spark, odd)
+    got = {r.CustomerID: (list(r.Features), r.IsChurned) for r in plans.feature_matrix(spark, odd).collect()}
+    o = d.orders.toPandas()
+    c = d.customers.toPandas().set_index("CustomerID")
+    as_of = np.datetime64("2026-06-30")
+    per = o.groupby("CustomerID").agg(
+        n=("OrderID", "size"), rev=("Revenue", lambda x: float(sum(x))), last=("OrderDate", "max"),
+        first=("OrderDate", "min"), ret=("IsReturn", "sum"),
+    )
+    per = per[per.index.isin(c.index)]
+    assert set(got) == set(per.index)
+    codes = {col: {v: i for i, v in enumerate(sorted(c.loc[per.index, col].dropna().unique()))} for col in ("AcqChannel", "Segment")}
+    for cid, row in per.iterrows():
+        days = float((as_of - np.datetime64(row["last"])).astype(int))
+        tenure = float((as_of - np.datetime64(row["first"])).astype(int))
+        age = c.loc[cid, "Age"]
+        ch, seg = c.loc[cid, "AcqChannel"], c.loc[cid, "Segment"]
+        want = [days, float(row.n), row.rev, row.rev / row.n, tenure, 0.0 if age is None or age != age else float(age),
+                float(codes["AcqChannel"][ch]) if isinstance(ch, str) else 0.0,
+                float(codes["Segment"][seg]) if isinstance(seg, str) else 0.0, float(row.ret)]
+        feats, label = got[cid]
+        assert feats == pytest.approx(want, rel=1e-12)
+        assert label == int(days > 90)
+
+
+def test_key_findings_agree_with_their_reports(spark, odd):
+    k = plans.key_findings(spark, odd).collect()
+    assert len(k) == 1
+    k = k[0]
+    plat = plans.platform_performance(spark, odd).collect()
+    assert k.TopPlatformByReach == plat[0].Platform
+    best_eng = sorted(plat, key=lambda r: (-r.AvgEngagementRate_Pct, r.Platform))[0].Platform
+    assert k.TopPlatformByEngagement == best_eng
+    summary = plans.content_summary(spark, odd).collect()[0]
+    assert (k.TotalPosts, k.TotalReach) == (summary.TotalPosts, summary.TotalReach)
+    camp = plans.campaign_summary(spark, odd).collect()[0]
+    assert (k.TotalCampaigns, k.CampaignROAS) == (camp.TotalCampaigns, camp.OverallROAS)
+    be = plans.break_even_summary(spark, odd).collect()[0]
+    assert (k.CampaignsAtOrAboveBreakEven, k.CampaignsBelowBreakEven) == (be.AtOrAboveBreakEven, be.BelowBreakEven)
+    assert k.TotalCustomers == plans.MarketingData(spark, odd).customers.count()
+    assert 0.9 <= k.AUC <= 1.0
