@@ -161,38 +161,47 @@ def load_marketing_tables(spark: SparkSession, root: str, out: str | None = None
 
 
 def build_products_table(spark, root):
+    """Publish the products table with each product's unit cost."""
     return _publish(spark, "products", MarketingData(spark, root).products)
 
 
 def build_campaigns_table(spark, root):
+    """Publish the campaigns table with end date, status and display name."""
     return _publish(spark, "campaigns", MarketingData(spark, root).campaigns)
 
 
 def build_posts_table(spark, root):
+    """Publish the posts table, each post once, with sponsorship and video flags."""
     return _publish(spark, "posts", MarketingData(spark, root).posts)
 
 
 def build_engagement_table(spark, root):
+    """Publish each post's current engagement (latest snapshot) with its rates."""
     return _publish(spark, "engagement", MarketingData(spark, root).engagement)
 
 
 def build_campaign_daily_table(spark, root):
+    """Publish daily campaign delivery with per-day return on spend and cost ratios."""
     return _publish(spark, "campaign_performance", MarketingData(spark, root).campaign_performance)
 
 
 def build_orders_table(spark, root):
+    """Publish the orders table, each order once, with revenue and margin."""
     return _publish(spark, "orders", MarketingData(spark, root).orders)
 
 
 def build_audience_table(spark, root):
+    """Publish the follower ledger: running follower totals per platform."""
     return _publish(spark, "audience", MarketingData(spark, root).audience)
 
 
 def build_influencers_table(spark, root):
+    """Publish influencer partnerships with tier, return on fee and cost per engagement."""
     return _publish(spark, "influencers", MarketingData(spark, root).influencers)
 
 
 def build_calendar_table(spark, root):
+    """Publish the calendar from the earliest fact date to the reporting date."""
     return _publish(spark, "calendar", MarketingData(spark, root).calendar)
 
 
@@ -200,62 +209,77 @@ def build_calendar_table(spark, root):
 # Content
 
 def content_summary(spark, root):
+    """One-row summary of posted content and its engagement."""
     return T.content_summary(MarketingData(spark, root).content)
 
 
 def platform_performance(spark, root):
+    """Content performance by platform, busiest reach first."""
     return T.platform_performance(MarketingData(spark, root).content)
 
 
 def content_type_performance(spark, root):
+    """Content performance by content type, most engaging first."""
     return T.content_type_performance(MarketingData(spark, root).content)
 
 
 def top_posts(spark, root):
+    """The twenty posts with the highest engagement rate."""
     return T.top_posts(MarketingData(spark, root).content)
 
 
 def bottom_posts(spark, root):
+    """The twenty least engaging posts among those reaching more than 1,000 people."""
     return T.bottom_posts(MarketingData(spark, root).content)
 
 
 def monthly_content_trend(spark, root):
+    """Posts, reach, engagement rate and clicks per month and platform."""
     return T.monthly_content_trend(MarketingData(spark, root).content)
 
 
 def posting_hour_performance(spark, root):
+    """Engagement rate and reach by the hour a post went out."""
     return T.posting_hour_performance(MarketingData(spark, root).content)
 
 
 def sponsored_vs_organic(spark, root):
+    """Sponsored against organic posts on reach, rates and engagements."""
     return T.sponsored_vs_organic(MarketingData(spark, root).content)
 
 
 def platform_virality(spark, root):
+    """Platforms ranked by shares as a percentage of reach."""
     return T.platform_virality(MarketingData(spark, root).content)
 
 
 def platform_profile(spark, root):
+    """Profile of posts by platform with mean reach, engagement and virality."""
     return T.platform_profile(MarketingData(spark, root).content)
 
 
 def content_type_profile(spark, root):
+    """Profile of posts by content type with mean reach and rates."""
     return T.content_type_profile(MarketingData(spark, root).content)
 
 
 def compare_to_mean(spark, root):
+    """Content types whose mean engagement rate beats the mean across types."""
     return T.compare_to_mean(T.content_type_profile(MarketingData(spark, root).content))
 
 
 def sponsored_lift(spark, root):
+    """Reach lift of sponsored posts and engagement lift of organic posts."""
     return T.sponsored_lift(MarketingData(spark, root).content)
 
 
 def engagement_matrix(spark, root):
+    """Mean engagement rate by platform and content type, one column per type."""
     return T.engagement_matrix(MarketingData(spark, root).content)
 
 
 def engagement_distribution(spark, root):
+    """Five-number summary of engagement rate by platform and content type."""
     return T.engagement_distribution(MarketingData(spark, root).content)
 
 
@@ -263,71 +287,87 @@ def engagement_distribution(spark, root):
 # Campaigns
 
 def campaign_summary(spark, root):
+    """One-row summary of paid campaign delivery and return on spend."""
     return C.campaign_summary(MarketingData(spark, root).campaign_rows)
 
 
 def roas_by_platform(spark, root):
+    """Campaign return on spend and cost per acquisition by platform."""
     return C.roas_by_platform(MarketingData(spark, root).campaign_rows)
 
 
 def roas_by_objective(spark, root):
+    """Campaign return on spend and conversion rate by objective."""
     return C.roas_by_objective(MarketingData(spark, root).campaign_rows)
 
 
 def top_campaigns(spark, root):
+    """The fifteen campaigns with the most delivery revenue."""
     d = MarketingData(spark, root)
     return C.top_campaigns(d.delivery, d.campaigns)
 
 
 def budget_utilisation(spark, root):
+    """Budget, spend and utilisation by campaign status over delivery rows."""
     return C.budget_utilisation(MarketingData(spark, root).campaign_rows)
 
 
 def monthly_campaign_trend(spark, root):
+    """Active campaigns, spend, revenue and return on spend per month."""
     return C.monthly_campaign_trend(MarketingData(spark, root).delivery)
 
 
 def worst_campaigns(spark, root):
+    """The ten campaigns returning least per euro spent, among loss makers."""
     d = MarketingData(spark, root)
     return C.worst_campaigns(d.delivery, d.campaigns)
 
 
 def campaign_pacing(spark, root):
+    """Even daily budget and up to four check dates per campaign."""
     return D.campaign_pacing(MarketingData(spark, root).campaigns)
 
 
 def objective_conversion_lookup(spark, root):
+    """Each campaign's expected conversion rate from its objective."""
     return D.objective_conversion_lookup(MarketingData(spark, root).raw("campaigns"))
 
 
 def business_keys(spark, root):
+    """Prefixed, zero-padded business keys for every table key."""
     d = MarketingData(spark, root)
     names = ("products", "campaigns", "posts", "campaign_daily", "customers", "purchases", "audience", "influencers")
     return D.business_keys({n: d.raw(n) for n in names})
 
 
 def campaign_platform_profile(spark, root):
+    """Profile of campaigns by platform from rounded totals."""
     return C.campaign_platform_profile(MarketingData(spark, root).campaign_rows)
 
 
 def campaign_objective_profile(spark, root):
+    """Exact spend and revenue by objective, least efficient first."""
     return C.campaign_objective_profile(MarketingData(spark, root).campaign_rows)
 
 
 def campaign_spend_revenue(spark, root):
+    """Exact spend, revenue and return on spend per campaign."""
     d = MarketingData(spark, root)
     return C.campaign_spend_revenue(d.delivery, d.campaigns)
 
 
 def roas_bands(spark, root):
+    """Each campaign banded as on target, break-even or loss."""
     return C.roas_bands(campaign_spend_revenue(spark, root))
 
 
 def break_even_summary(spark, root):
+    """Campaigns at or above break-even, below it, and overall return on spend."""
     return C.break_even_summary(campaign_spend_revenue(spark, root))
 
 
 def budget_reallocation(spark, root):
+    """Projected return on spend after shifting spend between objectives."""
     return C.budget_reallocation(MarketingData(spark, root).campaign_rows)
 
 
@@ -335,86 +375,104 @@ def budget_reallocation(spark, root):
 # Customers and retention
 
 def revenue_by_channel(spark, root):
+    """Customers, orders and revenue by acquisition channel, non-buyers included."""
     d = MarketingData(spark, root)
     return U.revenue_by_channel(d.customers, d.orders)
 
 
 def segment_performance(spark, root):
+    """Customers, orders, revenue and lifetime value by segment."""
     d = MarketingData(spark, root)
     return U.segment_performance(d.customers, d.orders)
 
 
 def platform_category_sales(spark, root):
+    """Orders, revenue and margin by sales channel and product category."""
     d = MarketingData(spark, root)
     return U.platform_category_sales(d.orders, d.raw("products"))
 
 
 def new_vs_returning(spark, root):
+    """First-day orders against later orders."""
     return U.new_vs_returning(MarketingData(spark, root).orders)
 
 
 def monthly_order_trend(spark, root):
+    """Orders, buyers, revenue, margin and returns per month."""
     return U.monthly_order_trend(MarketingData(spark, root).orders)
 
 
 def acquisition_cohorts(spark, root):
+    """New customers, subscribers and mean age per join month and channel."""
     return U.acquisition_cohorts(MarketingData(spark, root).customers)
 
 
 def clv_by_segment_channel(spark, root):
+    """Historic lifetime value by segment and acquisition channel."""
     d = MarketingData(spark, root)
     return U.clv_by_segment_channel(d.customers, d.orders)
 
 
 def repeat_purchase_bands(spark, root):
+    """Buyers by number of orders placed, with shares."""
     return U.repeat_purchase_bands(MarketingData(spark, root).raw("purchases"))
 
 
 def churn_indicator(spark, root):
+    """Share of customers at churn risk by segment and channel, non-buyers at risk."""
     d = MarketingData(spark, root)
     return U.churn_indicator(d.customers, d.raw("purchases"), AS_OF)
 
 
 def churn_by_segment(spark, root):
+    """Share of customers at churn risk by segment."""
     d = MarketingData(spark, root)
     return U.churn_by_segment(d.customers, d.raw("purchases"), AS_OF)
 
 
 def top_customers(spark, root):
+    """The fifty customers with the highest lifetime revenue."""
     d = MarketingData(spark, root)
     return U.top_customers(d.customers, d.orders)
 
 
 def channel_profile(spark, root):
+    """Profile of acquisition channels with lifetime value and order frequency."""
     d = MarketingData(spark, root)
     return U.channel_profile(d.customers, d.orders)
 
 
 def segment_health(spark, root):
+    """Revenue and customers per segment with a health class."""
     d = MarketingData(spark, root)
     return U.segment_health(d.customers, d.orders)
 
 
 def revenue_by_year_month(spark, root):
+    """Orders, revenue and mean order value per calendar year and month."""
     return U.revenue_by_year_month(MarketingData(spark, root).orders)
 
 
 def category_segment_revenue(spark, root):
+    """Orders and revenue by product category and customer segment."""
     d = MarketingData(spark, root)
     return U.category_segment_revenue(d.orders, d.raw("products"), d.customers)
 
 
 def cohort_activity(spark, root):
+    """Active customers and share of cohort by join month and months since joining."""
     d = MarketingData(spark, root)
     return U.cohort_activity(d.customers, d.raw("purchases"))
 
 
 def customer_kpis(spark, root):
+    """Headline customer figures and the upside of converting one-order customers."""
     d = MarketingData(spark, root)
     return U.customer_kpis(d.customers, d.orders)
 
 
 def approx_monthly_unique_customers(spark, root):
+    """Exact orders and approximate distinct buyers per month."""
     return U.approx_monthly_unique_customers(MarketingData(spark, root).raw("purchases"))
 
 
@@ -422,66 +480,81 @@ def approx_monthly_unique_customers(spark, root):
 # Markets, influencers and audience
 
 def revenue_by_country(spark, root):
+    """Buyers, orders, revenue and margin by customer country."""
     d = MarketingData(spark, root)
     return U.revenue_by_country(d.customers, d.orders)
 
 
 def product_performance(spark, root):
+    """Orders, units, revenue and margin per product, unsold products included."""
     d = MarketingData(spark, root)
     return K.product_performance(d.products, d.orders)
 
 
 def category_performance(spark, root):
+    """Products, orders, revenue and margin rate by category."""
     d = MarketingData(spark, root)
     return K.category_performance(d.products, d.orders)
 
 
 def category_profile(spark, root):
+    """Sold products by category with mean unit price and margin rate."""
     d = MarketingData(spark, root)
     return K.category_profile(d.orders, d.raw("products"))
 
 
 def margin_bands(spark, root):
+    """Each category's margin rate banded as high, medium or low."""
     return K.margin_bands(category_profile(spark, root))
 
 
 def influencer_roi(spark, root):
+    """Every influencer partnership with tier, return on fee and cost per engagement."""
     return K.influencer_roi(MarketingData(spark, root).influencers)
 
 
 def influencer_tier_performance(spark, root):
+    """Influencer results by follower tier."""
     return K.influencer_tier_performance(MarketingData(spark, root).influencers)
 
 
 def influencer_tier_profile(spark, root):
+    """Influencer results for every tier in order, empty tiers as null rows."""
     return K.influencer_tier_profile(MarketingData(spark, root).influencers)
 
 
 def influencer_reach_points(spark, root):
+    """Followers against engagement rate per influencer."""
     return K.influencer_reach_points(MarketingData(spark, root).influencers)
 
 
 def audience_growth(spark, root):
+    """Follower growth per platform over the period."""
     return K.audience_growth(MarketingData(spark, root).audience)
 
 
 def audience_profile(spark, root):
+    """Follower growth per platform, largest audience first."""
     return K.audience_profile(MarketingData(spark, root).audience)
 
 
 def follower_series(spark, root):
+    """Follower totals over time per platform, in thousands."""
     return K.follower_series(MarketingData(spark, root).audience)
 
 
 def follower_flow_trend(spark, root):
+    """New, lost and net followers per month and platform."""
     return K.follower_flow_trend(MarketingData(spark, root).audience)
 
 
 def follower_churn(spark, root):
+    """Latest followers, losses as a share of gains, and the gain from cutting losses."""
     return K.follower_churn(MarketingData(spark, root).audience)
 
 
 def audience_demographics(spark, root):
+    """Mean audience share per age band, raw and normalised."""
     return K.audience_demographics(MarketingData(spark, root).raw("audience"))
 
 
@@ -489,21 +562,25 @@ def audience_demographics(spark, root):
 # Headline figures
 
 def share_of_total(spark, root):
+    """Each group's share of reach, followers and revenue."""
     d = MarketingData(spark, root)
     return I.share_of_total(d.content, d.audience, d.customers, d.orders)
 
 
 def blended_roas(spark, root):
+    """All order revenue over all campaign spend."""
     d = MarketingData(spark, root)
     return I.blended_roas(d.orders, d.campaign_performance)
 
 
 def attributed_roas(spark, root):
+    """Campaign-attributed order revenue over spend by platform and objective."""
     d = MarketingData(spark, root)
     return I.attributed_roas(d.orders, d.raw("campaigns"), d.campaign_performance)
 
 
 def yoy_growth(spark, root):
+    """Change on the previous year of revenue by country and reach by platform."""
     d = MarketingData(spark, root)
     return I.yoy_growth(d.content, d.customers, d.orders)
 
@@ -512,14 +589,17 @@ def yoy_growth(spark, root):
 # Profiles
 
 def row_count_audit(spark, root):
+    """Rows of every raw table as received, with a total."""
     return P.row_count_audit(MarketingData(spark, root).raw_tables())
 
 
 def null_profile(spark, root):
+    """Null counts per raw table and column, where there are any."""
     return P.null_profile(MarketingData(spark, root).raw_tables())
 
 
 def numeric_distributions(spark, root):
+    """Distribution summary and histogram of each churn feature."""
     d = MarketingData(spark, root)
     rows = d.features.join(d.customers.select("CustomerID", "Age"), "CustomerID", "inner")
     cols = ("DaysSinceLastOrder", "TotalOrders", "TotalRevenue", "AvgOrderValue", "CustomerAge", "Age")
@@ -527,10 +607,12 @@ def numeric_distributions(spark, root):
 
 
 def correlation_matrix(spark, root):
+    """Pearson correlations between churn features and the label."""
     return P.correlation_matrix(MarketingData(spark, root).model_frame, list(M.FEATURES) + ["IsChurned"])
 
 
 def revenue_outliers(spark, root):
+    """Orders whose revenue lies far outside the interquartile range."""
     return P.revenue_outliers(MarketingData(spark, root).orders)
 
 
@@ -538,34 +620,42 @@ def revenue_outliers(spark, root):
 # Churn model
 
 def customer_features(spark, root):
+    """Order-history features of every buyer for churn modelling."""
     return MarketingData(spark, root).features
 
 
 def churn_labels(spark, root):
+    """Churn label of each modelled customer."""
     return MarketingData(spark, root).labels
 
 
 def class_balance(spark, root):
+    """Churned and active counts and shares of modelled customers."""
     return M.class_balance(MarketingData(spark, root).labels)
 
 
 def encode_categories(spark, root):
+    """Integer codes of channel, segment and gender for modelled customers."""
     return MarketingData(spark, root).codes
 
 
 def feature_matrix(spark, root):
+    """Feature vector and label of each modelled customer."""
     return M.feature_matrix(MarketingData(spark, root).model_frame)
 
 
 def stratified_split(spark, root):
+    """Seeded 80/20 split of modelled customers keeping class shares."""
     return M.stratified_split(MarketingData(spark, root).labels)
 
 
 def balanced_weights(spark, root):
+    """Class weights balancing churned and active training rows."""
     return M.balanced_weights(M.stratified_split(MarketingData(spark, root).labels))
 
 
 def churn_by_channel(spark, root):
+    """Churned share of modelled customers by acquisition channel."""
     d = MarketingData(spark, root)
     return M.churn_by_channel(d.labels, d.customers)
 
@@ -593,6 +683,7 @@ def _train(d: MarketingData, trees: int, depth: int, seed: int = 42):
 
 
 def _scores(d: MarketingData, trees: int, depth: int):
+    """Train, score every buyer and return (scores, persisted model frame)."""
     model, frame = _train(d, trees, depth)
     scored = M.score_churn(model, frame).select("CustomerID", "ChurnProbability", "ChurnPrediction")
     hist = d.features.select("CustomerID", "DaysSinceLastOrder", "TotalOrders", "TotalRevenue", "AvgOrderValue")
@@ -726,6 +817,7 @@ def write_clustered(df: DataFrame, path: str, cluster_by, partitions: int | None
 
 
 def export_encoding(spark, root):
+    """The orders table encoded for plain consumers."""
     from mktlens.sources.encoding import export_encoding as encode
 
     return encode(MarketingData(spark, root).orders)
@@ -757,6 +849,7 @@ def key_findings(spark, root):
 # Row counts of the published tables, in plain SQL over the raw tables.
 
 def _counts_sql(named: dict[str, str], name_col: str) -> str:
+    """SQL counting the rows of each named source."""
     from mktlens.functions import sqltext as S
 
     ctes = S.with_ctes(*S.CONTENT_CTES, S.PERF_CTE, S.ORDERS_CTE, S.AUDIENCE_CTE, S.campaigns_cte())

@@ -131,6 +131,7 @@ def run_orders_ingest(spark: SparkSession, source: str, products: DataFrame, tar
 
 
 def orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the purchases of ``root`` into a fresh orders table, each order exactly once."""
     products = read_raw(spark, root, "products")
     run = fresh_subdir(checkpoint_root(spark), "orders_ingest")
     target = fresh_subdir(output_root(spark), "orders_stream")
@@ -164,6 +165,7 @@ def _spend_table(state: DataFrame) -> DataFrame:
 
 
 def run_campaign_spend(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Fold every available delivery file under ``source`` into the per-campaign totals at ``target``."""
     stream = stream_files(spark, source, CAMPAIGN_DAILY, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -182,6 +184,7 @@ def run_campaign_spend(spark: SparkSession, source: str, target: str, checkpoint
 
 
 def campaign_spend_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the delivery rows of ``root`` into fresh running totals per campaign."""
     run = fresh_subdir(checkpoint_root(spark), "campaign_spend")
     target = fresh_subdir(output_root(spark), "campaign_spend")
     return run_campaign_spend(spark, table_path(root, "campaign_daily"), target, run)
