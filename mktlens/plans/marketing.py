@@ -669,16 +669,17 @@ def _train(d: MarketingData, trees: int, depth: int, seed: int = 42):
     lost with an executor are recomputed from the plan, which is deterministic.
     """
     split = M.stratified_split(d.labels, 0.2, seed)
-    weights = M.balanced_weights(split)
     frame = (
         d.model_frame.join(split.select("CustomerID", "IsTest"), "CustomerID", "inner")
         .repartition("CustomerID")
         .sortWithinPartitions("CustomerID")
         .persist()
     )
+    weights = M.balanced_weights(frame)
     # two classes at most: a bounded broadcast
-    train = frame.where(~F.col("IsTest")).join(F.broadcast(weights.select("IsChurned", "Weight")), "IsChurned", "inner")
+    train = frame.where(~F.col("IsTest")).join(F.broadcast(weights.select("IsChurned", "Weight")), "IsChurned", "inner").persist()
     model = M.train_churn_model(train, trees, depth, seed)
+    train.unpersist()
     return model, frame
 
 
