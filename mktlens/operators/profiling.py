@@ -116,6 +116,18 @@ def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     return wide.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
 
 
+def _count_below(splits, v, lo: int, hi: int):
+    """Number of entries of the sorted array ``splits`` below ``v``, known to lie in [lo, hi].
+
+    Built as a balanced tree of comparisons, so each row costs log2(hi - lo)
+    comparisons in generated code rather than a scan of the array.
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(splits[mid - 1] < v, _count_below(splits, v, mid, hi)).otherwise(_count_below(splits, v, lo, mid - 1))
+
+
 def exact_percentiles(df: DataFrame, column: str, probs, buckets: int = 256) -> DataFrame:
     """Exact percentiles with linear interpolation between closest ranks (rank p * (n - 1)).
 
@@ -133,8 +145,12 @@ def exact_percentiles(df: DataFrame, column: str, probs, buckets: int = 256) ->
     cuts = [i / buckets for i in range(1, buckets)]
     splits = counts.agg(F.percentile_approx("v", cuts, 10000).alias("splits"))
     # one row of at most ``buckets`` cut points: a bounded broadcast
-    bucketed = counts.crossJoin(F.broadcast(splits)).select(
-        "v", "c", F.size(F.filter("splits", lambda s: s < F.col("v"))).alias("b")
+    # partitioned by slice once: the per-slice counts and the per-slice ranking
+    # both need this layout, so they share one shuffle
+    bucketed = (
+        counts.crossJoin(F.broadcast(splits))
+        .select("v", "c", _count_below(F.col("splits"), F.col("v"), 0, buckets - 1).alias("b"))
+        .repartition("b")
     )
     per_bucket = bucketed.groupBy("b").agg(F.sum("c").alias("bc"))
     offsets = per_bucket.select(
@@ -163,12 +179,21 @@ def exact_percentiles(df: DataFrame, column: str, probs, buckets: int = 256) ->
         & (F.col("l.rank") - F.col("l.before") >= F.col("r.start"))
         & (F.col("l.rank") - F.col("l.before") < F.col("r.end")),
     ).select("l.i", "l.pos", "l.side", "r.v")
-    per_p = picked.groupBy("i", "pos").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("hi"),
+    parts = []
+    for i in range(len(probs)):
+        mine = F.col("i") == i
+        parts += [
+            F.max(F.when(mine & (F.col("side") == "lo"), F.col("v"))).alias(f"lo{i}"),
+            F.max(F.when(mine & (F.col("side") == "hi"), F.col("v"))).alias(f"hi{i}"),
+            F.max(F.when(mine, F.col("pos"))).alias(f"pos{i}"),
+        ]
+    ends = picked.agg(*parts)
+    return ends.select(
+        *[
+            (F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * (F.col(f"pos{i}") - F.floor(f"pos{i}"))).alias(f"p{i}")
+            for i in range(len(probs))
+        ]
     )
-    value = F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("pos") - F.floor("pos"))
-    return per_p.agg(*[F.max(F.when(F.col("i") == i, value)).alias(f"p{i}") for i in range(len(probs))])
 
 
 def revenue_outliers(orders: DataFrame, k: float = 1.5) -> DataFrame:
