@@ -24,7 +24,7 @@ from mktlens.operators import insights as I
 from mktlens.operators import markets as K
 from mktlens.operators import profiling as P
 from mktlens.schemas import RAW_TABLES
-from mktlens.session import output_root
+from mktlens.session import ensure_checkpoint_dir, output_root
 from mktlens.sources.tables import load_tables, read_raw, write_table
 
 AS_OF = D.DEFAULT_AS_OF
@@ -701,8 +701,16 @@ def _scores(d: MarketingData, trees: int, depth: int):
 
 
 def churn_scores(spark: SparkSession, root: str, trees: int = 50, depth: int = 4) -> DataFrame:
-    """Predictions for every buyer in customers: probability, prediction, risk band and history."""
-    return _scores(MarketingData(spark, root), trees, depth)[0]
+    """Predictions for every buyer in customers: probability, prediction, risk band and history.
+
+    The scores are checkpointed to the shared checkpoint folder, which cuts the
+    lineage back through training and lets the cached model frame be released.
+    """
+    ensure_checkpoint_dir(spark)
+    scores, frame = _scores(MarketingData(spark, root), trees, depth)
+    saved = scores.checkpoint(eager=True)
+    frame.unpersist()
+    return saved
 
 
 def write_predictions(spark: SparkSession, scored: DataFrame, out: str | None = None) -> DataFrame:
@@ -810,11 +818,19 @@ def write_clustered_tables(spark, root, out: str | None = None):
     return res
 
 
-def write_clustered(df: DataFrame, path: str, cluster_by, partitions: int | None = None) -> None:
-    """Replace ``path`` with ``df`` range-partitioned and sorted by ``cluster_by``."""
+def write_clustered(df: DataFrame, path: str, cluster_by, partitions: int | None = None, partition_by=None) -> None:
+    """Replace ``path`` with ``df`` range-partitioned and sorted by ``cluster_by``.
+
+    Without ``partitions`` the number of ranges is left to adaptive execution.
+    ``partition_by`` additionally splits the files into one folder per value of
+    those (low-cardinality) columns, so readers prune whole folders.
+    """
     cols = list(cluster_by)
-    parts = (df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols))
-    parts.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+    parts = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    writer = parts.sortWithinPartitions(*cols).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def export_encoding(spark, root):
@@ -827,7 +843,7 @@ def export_encoding(spark, root):
 def key_findings(spark, root):
     """One-row executive summary across content, campaigns, customers, influencers and the churn model."""
     d = MarketingData(spark, root)
-    scores = churn_scores(spark, root).persist()
+    scores = churn_scores(spark, root)
     model_auc = M.roc_auc(scores.join(d.labels.select("CustomerID", "IsChurned"), "CustomerID"), score="ChurnProbability")
     return I.key_findings(
         T.platform_performance(d.content),

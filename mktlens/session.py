@@ -62,3 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_subdir(root: str, name: str) -> str:
     """A new, unused folder name under ``root`` for one run of a job."""
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext checkpoint folder, set to :func:`checkpoint_root` only when none is set."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir()

@@ -77,3 +77,11 @@ def test_dashboard_views_are_queryable_and_fresh(spark, small, tmp_path):
     assert spark.sql("SELECT count(*) FROM churn_predictions").collect()[0][0] == res["churn_predictions"]
     loads = {r.TableName: r.Rows for r in plans.load_marketing_tables(spark, small, str(tmp_path / "again")).collect()}
     assert {k: v for k, v in res.items() if k != "churn_predictions"} == loads
+
+
+def test_clustered_write_with_folder_partitions(spark, small, tmp_path):
+    df = plans.MarketingData(spark, small).orders
+    plans.write_clustered(df, str(tmp_path / "o"), ["CustomerID", "OrderDate"], partition_by=["Platform"])
+    back = spark.read.parquet(str(tmp_path / "o")).select(*df.columns)
+    assert normalise(back.collect()) == normalise(df.collect())
+    assert any(p.name.startswith("Platform=") for p in (tmp_path / "o").iterdir())
