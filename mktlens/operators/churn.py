@@ -446,3 +446,13 @@ SELECT c.AcqChannel, count(*) AS Customers, count(*) FILTER (WHERE l.IsChurned =
 FROM labels l JOIN customers c ON l.CustomerID = c.CustomerID
 GROUP BY c.AcqChannel ORDER BY ChurnRatePct DESC
 """
+
+# The split fixes each class's test size, so the training counts and weights
+# follow from the class sizes alone.
+BALANCED_WEIGHTS_SQL = _FEATURES_SQL + """,
+per AS (SELECT IsChurned, count(*) - CAST(floor(0.2 * count(*) + 0.5) AS BIGINT) AS TrainRows FROM labels GROUP BY IsChurned),
+present AS (SELECT * FROM per WHERE TrainRows > 0)
+SELECT IsChurned, TrainRows,
+       CAST((SELECT sum(TrainRows) FROM present) AS DOUBLE) / ((SELECT count(*) FROM present) * TrainRows) AS Weight
+FROM present
+"""
