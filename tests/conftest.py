@@ -7,11 +7,9 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from mktlens.schemas import RAW_TABLES
 
 
 def _data_dir() -> str:
@@ -55,28 +53,3 @@ def spark(tmp_path_factory):
     s.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     yield s
     s.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the raw tables of ``folder`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def normalise(rows, places: int = 6):
-    """Rows as sorted tuples with decimals and doubles rounded, for order-free comparison."""
-
-    def norm(v):
-        if v is None:
-            return None
-        if isinstance(v, float) or hasattr(v, "as_tuple"):
-            return round(float(v), places)
-        if isinstance(v, (list, tuple)):
-            return tuple(norm(x) for x in v)
-        return v
-
-    out = [tuple(norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))

@@ -7,8 +7,7 @@ import re
 
 import pandas as pd
 
-from conftest import normalise
-from helpers import d, raw, ts
+from helpers import d, normalise, raw, ts
 from mktlens.operators import customers as U
 from mktlens.operators import derive as D
 from mktlens.operators import markets as K

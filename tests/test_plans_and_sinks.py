@@ -11,7 +11,7 @@ import re
 
 import pytest
 
-from conftest import normalise
+from helpers import normalise
 from mktlens.plans import marketing as plans
 from mktlens.sources.encoding import export_encoding
 from mktlens.sources.tables import write_and_count

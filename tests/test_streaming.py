@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
-from conftest import normalise
+from helpers import normalise
 from mktlens.operators import derive as D
 from mktlens.sources.tables import read_raw
 from mktlens.streaming import jobs as S
