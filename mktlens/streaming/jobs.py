@@ -5,7 +5,8 @@ Three jobs keep analysis tables current as raw rows arrive:
 * :func:`run_engagement_upsert` keeps the latest counter snapshot per post.
   The per-post maximum lives in the streaming state store (checkpointed), so
   late, older snapshots and repeated rows change nothing; each micro-batch
-  rewrites the target table from that state.
+  merges the posts it changed into the target table by PostID, rewriting only
+  the hash buckets those posts fall in.
 * :func:`run_orders_ingest` appends each OrderID once to the orders table. The
   set of seen OrderIDs is state with no watermark, so a repeat is dropped however
   late it arrives and late orders are never cut off. The file sink's commit log
@@ -76,26 +77,72 @@ def _current_engagement(state: DataFrame) -> DataFrame:
     return D.engagement_metrics(snaps, posts)
 
 
+MERGE_BUCKETS = 64
+
+
+def merge_by_key(spark: SparkSession, changed: DataFrame, target: str, key: str, buckets: int = MERGE_BUCKETS) -> None:
+    """Upsert ``changed`` rows into the Parquet table at ``target`` by ``key``.
+
+    The table is split into ``buckets`` folders by a hash of the key. Only the
+    folders holding changed keys are read, merged (unchanged rows kept, changed
+    rows replaced) and rewritten, through dynamic partition overwrite, so a
+    micro-batch costs the size of the folders it touches, not of the table.
+    Replaying a batch gives the same table, so a restart after a failure in
+    the middle of a write converges.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    rows = changed.withColumn("_bucket", bucket).persist()
+    cols = [*changed.columns, "_bucket"]
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(target)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath):
+            touched = rows.select("_bucket").distinct()
+            # at most ``buckets`` rows: a bounded broadcast
+            old = spark.read.parquet(target).join(F.broadcast(touched), "_bucket", "inner")
+            kept = old.join(rows.select(key), key, "left_anti")
+            merged = kept.select(*cols).unionByName(rows.select(*cols))
+        else:
+            merged = rows.select(*cols)
+        (
+            merged.repartition("_bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(target)
+        )
+    finally:
+        rows.unpersist()
+
+
 def run_engagement_upsert(spark: SparkSession, source: str, posts: DataFrame, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Process every available engagement file into ``target`` and return the table.
 
+    The state store emits only the posts whose latest snapshot changed in a
+    micro-batch (update mode); those rows are merged into the target by PostID.
     Rerunning with the same checkpoint continues where the last run stopped.
     """
     stream = stream_files(spark, source, ENGAGEMENT, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _current_engagement(batch).write.mode("overwrite").parquet(target)
+        merge_by_key(spark, _current_engagement(batch), target, "PostID")
 
     q = (
         engagement_state(stream, posts)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     _await(q)
-    return spark.read.parquet(target)
+    return read_merged(spark, target)
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """A table written by :func:`merge_by_key`, without its bucket column."""
+    return spark.read.parquet(target).drop("_bucket")
 
 
 def engagement_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
