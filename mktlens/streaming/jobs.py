@@ -12,7 +12,8 @@ Three jobs keep analysis tables current as raw rows arrive:
   late it arrives and late orders are never cut off. The file sink's commit log
   makes the append exactly-once across restarts.
 * :func:`run_campaign_spend` keeps running totals per campaign, counting each
-  PerfID once, and rewrites the totals table each micro-batch.
+  PerfID once, and merges the campaigns a micro-batch changed into the totals
+  table.
 
 All three resume from their checkpoint after a stop or a lost executor: the
 source offsets, the state and the sink commits are in the checkpoint folder.
@@ -216,18 +217,18 @@ def run_campaign_spend(spark: SparkSession, source: str, target: str, checkpoint
     stream = stream_files(spark, source, CAMPAIGN_DAILY, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _spend_table(batch).write.mode("overwrite").parquet(target)
+        merge_by_key(spark, _spend_table(batch), target, "CampaignID")
 
     q = (
         spend_state(stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     _await(q)
-    return spark.read.parquet(target)
+    return read_merged(spark, target)
 
 
 def campaign_spend_stream(spark: SparkSession, root: str) -> DataFrame:
