@@ -6,7 +6,7 @@ Three jobs keep analysis tables current as raw rows arrive:
   The per-post maximum lives in the streaming state store (checkpointed), so
   late, older snapshots and repeated rows change nothing; each micro-batch
   merges the posts it changed into the target table by PostID, rewriting only
-  the hash buckets those posts fall in.
+  the folders (months of PostDate) those posts fall in.
 * :func:`run_orders_ingest` appends each OrderID once to the orders table. The
   set of seen OrderIDs is state with no watermark, so a repeat is dropped however
   late it arrives and late orders are never cut off. The file sink's commit log
@@ -81,36 +81,38 @@ def _current_engagement(state: DataFrame) -> DataFrame:
 MERGE_BUCKETS = 64
 
 
-def merge_by_key(spark: SparkSession, changed: DataFrame, target: str, key: str, buckets: int = MERGE_BUCKETS) -> None:
+def merge_by_key(spark: SparkSession, changed: DataFrame, target: str, key: str, part=None, buckets: int = MERGE_BUCKETS) -> None:
     """Upsert ``changed`` rows into the Parquet table at ``target`` by ``key``.
 
-    The table is split into ``buckets`` folders by a hash of the key. Only the
-    folders holding changed keys are read, merged (unchanged rows kept, changed
-    rows replaced) and rewritten, through dynamic partition overwrite, so a
-    micro-batch costs the size of the folders it touches, not of the table.
-    Replaying a batch gives the same table, so a restart after a failure in
-    the middle of a write converges.
+    The table is split into folders by ``part`` (a Column computed from the
+    row; by default a hash of the key into ``buckets`` buckets). Only the
+    folders holding changed keys are read, merged (unchanged rows kept,
+    changed rows replaced) and rewritten through dynamic partition overwrite,
+    so a micro-batch costs the size of the folders it touches, not of the
+    table. ``part`` must not change for a key. Replaying a batch gives the
+    same table, so a restart after a failure in the middle of a write
+    converges.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    rows = changed.withColumn("_bucket", bucket).persist()
-    cols = [*changed.columns, "_bucket"]
+    folder = part if part is not None else F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    rows = changed.withColumn("_part", folder).persist()
+    cols = [*changed.columns, "_part"]
     try:
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(target)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(hpath):
-            touched = rows.select("_bucket").distinct()
-            # at most ``buckets`` rows: a bounded broadcast
-            old = spark.read.parquet(target).join(F.broadcast(touched), "_bucket", "inner")
+            touched = rows.select("_part").distinct()
+            # one row per touched folder, bounded by the folder count: a bounded broadcast
+            old = spark.read.parquet(target).join(F.broadcast(touched), "_part", "inner")
             kept = old.join(rows.select(key), key, "left_anti")
             merged = kept.select(*cols).unionByName(rows.select(*cols))
         else:
             merged = rows.select(*cols)
         (
-            merged.repartition("_bucket")
+            merged.repartition("_part")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
+            .partitionBy("_part")
             .parquet(target)
         )
     finally:
@@ -127,7 +129,8 @@ def run_engagement_upsert(spark: SparkSession, source: str, posts: DataFrame, ta
     stream = stream_files(spark, source, ENGAGEMENT, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, _current_engagement(batch), target, "PostID")
+        # new snapshots mostly concern recent posts, so folders by post month keep rewrites local
+        merge_by_key(spark, _current_engagement(batch), target, "PostID", F.date_format("PostDate", "yyyy-MM"))
 
     q = (
         engagement_state(stream, posts)
@@ -142,8 +145,8 @@ def run_engagement_upsert(spark: SparkSession, source: str, posts: DataFrame, ta
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """A table written by :func:`merge_by_key`, without its bucket column."""
-    return spark.read.parquet(target).drop("_bucket")
+    """A table written by :func:`merge_by_key`, without its folder column."""
+    return spark.read.parquet(target).drop("_part")
 
 
 def engagement_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
