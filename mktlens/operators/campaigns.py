@@ -138,9 +138,17 @@ def budget_utilisation(rows: DataFrame, per_campaign: bool = False) -> DataFrame
     campaign and its budget once.
     """
     if per_campaign:
-        rows = rows.groupBy("CampaignID", "Status", "Budget").agg(
+        per = rows.groupBy("CampaignID", "Status", "Budget").agg(
             F.sum("Spend").alias("Spend"),
-            (F.sum(units("DayROAS", 4)) / F.count("DayROAS") / 10000).alias("DayROAS"),
+            F.sum(units("DayROAS", 4)).alias("roas_units"),
+            F.count("DayROAS").alias("days"),
+        )
+        return per.groupBy("Status").agg(
+            F.count(F.lit(1)).alias("TotalCampaigns"),
+            _money("Budget").alias("TotalBudget"),
+            _money("Spend").alias("TotalSpend"),
+            round_div(F.sum(units("Spend", 2)) * 100, F.sum(units("Budget", 2)), 1).alias("UtilisationPct"),
+            round_div(F.sum("roas_units"), F.sum("days") * 10000, 2).alias("AvgROAS"),
         )
     return rows.groupBy("Status").agg(
         F.count(F.lit(1)).alias("TotalCampaigns"),
@@ -398,3 +406,15 @@ SELECT count(*) FILTER (WHERE ROAS >= 1) AS AtOrAboveBreakEven, count(*) FILTER
        {S.ratio('TotalRevenue', 'TotalSpend', 2, 2)} AS OverallROAS
 FROM sr
 """
+
+BUDGET_UTILISATION_PER_CAMPAIGN_SQL = _R + f""",
+per AS (
+  SELECT CampaignID, Status, any_value(Budget) AS Budget, sum(Spend) AS Spend,
+         sum({S.units('DayROAS', 4)}) AS roas_units, count(DayROAS) AS days
+  FROM camp_rows GROUP BY CampaignID, Status
+)
+SELECT Status, count(*) AS TotalCampaigns, CAST(sum(Budget) AS DOUBLE) AS TotalBudget, CAST(sum(Spend) AS DOUBLE) AS TotalSpend,
+       {S.rdiv(f"sum({S.units('Spend', 2)}) * 100", f"sum({S.units('Budget', 2)})", 1)} AS UtilisationPct,
+       {S.rdiv('sum(roas_units)', 'sum(days) * 10000', 2)} AS AvgROAS
+FROM per GROUP BY Status
+"""

@@ -456,3 +456,16 @@ SELECT IsChurned, TrainRows,
        CAST((SELECT sum(TrainRows) FROM present) AS DOUBLE) / ((SELECT count(*) FROM present) * TrainRows) AS Weight
 FROM present
 """
+
+HOLDOUT_LABELS_SQL = S.with_ctes(S.ORDERS_CTE) + """,
+feat AS (
+  SELECT CustomerID, CAST(DATE '2026-06-30' - INTERVAL 90 DAY AS DATE) - max(OrderDate) AS d
+  FROM orders_c WHERE OrderDate <= DATE '2026-06-30' - INTERVAL 90 DAY GROUP BY CustomerID
+),
+back AS (
+  SELECT DISTINCT CustomerID FROM orders_c
+  WHERE OrderDate > DATE '2026-06-30' - INTERVAL 90 DAY AND OrderDate <= DATE '2026-06-30'
+)
+SELECT f.CustomerID, CAST(f.d AS BIGINT) AS DaysSinceLastOrder, CAST(b.CustomerID IS NULL AS BIGINT) AS IsChurned
+FROM feat f JOIN customers c ON f.CustomerID = c.CustomerID LEFT JOIN back b ON f.CustomerID = b.CustomerID
+"""

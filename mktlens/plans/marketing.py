@@ -312,6 +312,11 @@ def budget_utilisation(spark, root):
     return C.budget_utilisation(MarketingData(spark, root).campaign_rows)
 
 
+def budget_utilisation_per_campaign(spark, root):
+    """Budget, spend and utilisation by campaign status, each campaign and its budget counted once."""
+    return C.budget_utilisation(MarketingData(spark, root).campaign_rows, per_campaign=True)
+
+
 def monthly_campaign_trend(spark, root):
     """Active campaigns, spend, revenue and return on spend per month."""
     return C.monthly_campaign_trend(MarketingData(spark, root).delivery)
@@ -654,6 +659,12 @@ def balanced_weights(spark, root):
     return M.balanced_weights(M.stratified_split(MarketingData(spark, root).labels))
 
 
+def churn_holdout_labels(spark, root):
+    """Leak-free churn labels: history up to 90 days before the reporting date, label from the 90 days after."""
+    d = MarketingData(spark, root)
+    return M.holdout_labels(d.customers, d.orders, AS_OF, 90)[1]
+
+
 def churn_by_channel(spark, root):
     """Churned share of modelled customers by acquisition channel."""
     d = MarketingData(spark, root)
