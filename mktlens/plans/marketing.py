@@ -671,17 +671,22 @@ def churn_by_channel(spark, root):
     return M.churn_by_channel(d.labels, d.customers)
 
 
-def _train(d: MarketingData, trees: int, depth: int, seed: int = 42):
+def _train(d: MarketingData, trees: int, depth: int, seed: int = 42, labels=None, model_frame=None):
     """Split, weight and fit; returns (model, persisted model frame with IsTest).
 
+    ``labels`` and ``model_frame`` default to the standard churn labels and
+    features; the leak-free evaluation passes its own.
+
     The model frame (one row per buyer, nine doubles) is persisted once and
     serves both training and scoring, so the features, labels and split are
     computed a single time; callers unpersist it when done. Persisted blocks
     lost with an executor are recomputed from the plan, which is deterministic.
     """
-    split = M.stratified_split(d.labels, 0.2, seed)
+    labels = d.labels if labels is None else labels
+    model_frame = d.model_frame if model_frame is None else model_frame
+    split = M.stratified_split(labels, 0.2, seed)
     frame = (
-        d.model_frame.join(split.select("CustomerID", "IsTest"), "CustomerID", "inner")
+        model_frame.join(split.select("CustomerID", "IsTest"), "CustomerID", "inner")
         .repartition("CustomerID")
         .sortWithinPartitions("CustomerID")
         .persist()
@@ -741,7 +746,19 @@ def churn_scoring(spark, root, out: str | None = None):
 def churn_evaluation(spark, root, trees: int = 100, depth: int = 6):
     """Hold-out report of the forest: per-class scores, accuracy, ROC AUC, confusion counts, importances."""
     d = MarketingData(spark, root)
-    model, frame = _train(d, trees, depth)
+    return _evaluation(spark, *_train(d, trees, depth))
+
+
+def churn_holdout_evaluation(spark, root, trees: int = 100, depth: int = 6):
+    """Hold-out report of a forest trained on leak-free labels (history before, label after the cut-off)."""
+    d = MarketingData(spark, root)
+    feats, labels = M.holdout_labels(d.customers, d.orders, AS_OF, 90)
+    frame = M.model_frame(d.customers, feats, labels, M.encode_categories(d.customers, labels))
+    return _evaluation(spark, *_train(d, trees, depth, labels=labels, model_frame=frame))
+
+
+def _evaluation(spark, model, frame):
+    """Metric rows of a fitted forest on the test part of its persisted model frame."""
     test = M.score_churn(model, frame.where(F.col("IsTest"))).persist()
     test.count()
     frame.unpersist()

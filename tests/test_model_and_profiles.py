@@ -192,3 +192,11 @@ def test_key_findings_agree_with_their_reports(spark, odd):
     assert (k.CampaignsAtOrAboveBreakEven, k.CampaignsBelowBreakEven) == (be.AtOrAboveBreakEven, be.BelowBreakEven)
     assert k.TotalCustomers == plans.MarketingData(spark, odd).customers.count()
     assert 0.9 <= k.AUC <= 1.0
+
+
+def test_holdout_evaluation_has_the_same_shape(spark, odd):
+    ev = {(r.Metric, r.Class): r.Value for r in plans.churn_holdout_evaluation(spark, odd, trees=20, depth=4).collect()}
+    assert len(ev) == 29
+    imps = [v for (m, c), v in ev.items() if c == "feature"]
+    assert abs(sum(imps) - 1) < 1e-9
+    assert 0.0 <= ev[("roc_auc", "all")] <= 1.0
