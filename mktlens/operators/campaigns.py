@@ -195,7 +195,7 @@ def worst_campaigns(perf: DataFrame, campaigns: DataFrame, max_roas: float = 1.0
 
 
 def campaign_platform_profile(rows: DataFrame) -> DataFrame:
-    """Notebook profile by platform; ROAS and CPA come from the rounded totals."""
+    """Exploratory profile by platform; ROAS and CPA come from the rounded totals."""
     return (
         rows.groupBy("Platform")
         .agg(

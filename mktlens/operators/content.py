@@ -189,7 +189,7 @@ def platform_virality(rows: DataFrame) -> DataFrame:
 
 
 def platform_profile(rows: DataFrame) -> DataFrame:
-    """Notebook profile by platform; AvgVirScore is the mean of per-post VirScore."""
+    """Exploratory profile by platform; AvgVirScore is the mean of per-post VirScore."""
     return (
         rows.groupBy("Platform")
         .agg(
@@ -206,7 +206,7 @@ def platform_profile(rows: DataFrame) -> DataFrame:
 
 
 def content_type_profile(rows: DataFrame) -> DataFrame:
-    """Notebook profile by content type; posts without a content type are left out."""
+    """Exploratory profile by content type; posts without a content type are left out."""
     return (
         rows.where(F.col("ContentType").isNotNull())
         .groupBy("ContentType")

@@ -77,7 +77,7 @@ def clv_by_segment_channel(customers: DataFrame, orders: DataFrame) -> DataFrame
 
 
 def channel_profile(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Notebook profile by channel: sums over no orders are 0, not NULL; NULL channel left out."""
+    """Exploratory profile by channel: sums over no orders are 0, not NULL; NULL channel left out."""
     rollup = customer_rollup(orders)
     agg = (
         _with_rollup(customers.where(F.col("AcqChannel").isNotNull()), rollup)
