@@ -31,6 +31,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run the job and print or save its result."""
     registry = jobs()
     ap = argparse.ArgumentParser(prog="python -m mktlens", description="Run a marketing analytics job on Spark.")
     ap.add_argument("job", nargs="?", help="job name (see --list)")

@@ -21,6 +21,7 @@ WHOLE = "decimal(38,0)"
 
 
 def col(x) -> Column:
+    """A Column from a column name or a Column."""
     return F.col(x) if isinstance(x, str) else x
 
 

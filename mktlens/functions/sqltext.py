@@ -47,6 +47,7 @@ def rnd(expr: str, places: int) -> str:
 
 
 def with_ctes(*ctes: str) -> str:
+    """A WITH clause joining the given common table expressions."""
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
@@ -80,6 +81,7 @@ CONTENT_CTES = (POSTS_CTE, ENGAGEMENT_CTE, CONTENT_CTE)
 
 
 def campaigns_cte(as_of: str = "2026-06-30") -> str:
+    """The campaigns analysis table as a common table expression for ``as_of``."""
     return f"""camp_c AS (
   SELECT CampaignID,
          Objective || ' — ' || Platform || ' ' || strftime(StartDate, '%B') || ' ' || CAST(year(StartDate) AS VARCHAR) AS CampaignName,

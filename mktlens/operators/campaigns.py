@@ -43,6 +43,7 @@ def _cpa():
 
 
 def campaign_summary(rows: DataFrame) -> DataFrame:
+    """One row: campaigns, spend, delivery, conversions, revenue, ROAS, CPA and mean rates."""
     return rows.agg(
         F.count_distinct("CampaignID").alias("TotalCampaigns"),
         _money("Spend").alias("TotalSpend"),
@@ -58,6 +59,7 @@ def campaign_summary(rows: DataFrame) -> DataFrame:
 
 
 def roas_by_platform(rows: DataFrame) -> DataFrame:
+    """ROAS, CPA and mean click-through by the campaign's platform, best ROAS first."""
     return (
         rows.groupBy("Platform")
         .agg(
@@ -74,6 +76,7 @@ def roas_by_platform(rows: DataFrame) -> DataFrame:
 
 
 def roas_by_objective(rows: DataFrame) -> DataFrame:
+    """ROAS, CPA and mean conversion rate by campaign objective, best ROAS first."""
     return (
         rows.groupBy("Objective")
         .agg(
@@ -160,6 +163,7 @@ def budget_utilisation(rows: DataFrame, per_campaign: bool = False) -> DataFrame
 
 
 def monthly_campaign_trend(perf: DataFrame) -> DataFrame:
+    """Active campaigns, spend, revenue, ROAS and CPA per month of delivery."""
     return (
         perf.groupBy(F.date_format("Date", "yyyy-MM").alias("YearMonth"))
         .agg(

@@ -67,6 +67,7 @@ def churn_labels(customers: DataFrame, features: DataFrame, days: int = 90) -> D
 
 
 def class_balance(labels: DataFrame) -> DataFrame:
+    """Modelled customers with churned and active counts and shares."""
     return labels.agg(
         F.count(F.lit(1)).alias("Modelled"),
         F.count_if(F.col("IsChurned") == 1).alias("Churned"),
@@ -201,6 +202,7 @@ def risk_band(prob, cuts=RISK_CUTS):
 
 
 def risk_bands(scored: DataFrame, cuts=RISK_CUTS) -> DataFrame:
+    """CustomerID, ChurnProbability and its risk band for every scored buyer."""
     return scored.select("CustomerID", "ChurnProbability", risk_band("ChurnProbability", cuts).alias("ChurnRisk"))
 
 
@@ -221,6 +223,7 @@ def risk_distribution(banded: DataFrame) -> DataFrame:
 
 
 def top_churn_risks(banded: DataFrame, features: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` buyers most likely to churn (ties to the smaller CustomerID) with orders and revenue."""
     return (
         banded.join(features.select("CustomerID", "TotalOrders", "TotalRevenue"), "CustomerID", "inner")
         .orderBy(F.desc("ChurnProbability"), "CustomerID")
@@ -255,6 +258,7 @@ def revenue_at_risk(banded: DataFrame, features: DataFrame, retained: float = 0.
 
 
 def churn_by_channel(labels: DataFrame, customers: DataFrame) -> DataFrame:
+    """Churned share of modelled customers by acquisition channel."""
     agg = (
         labels.join(customers.select("CustomerID", "AcqChannel"), "CustomerID", "inner")
         .groupBy("AcqChannel")
@@ -266,6 +270,7 @@ def churn_by_channel(labels: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def win_back_list(banded: DataFrame, customers: DataFrame, features: DataFrame) -> DataFrame:
+    """Every high-risk buyer in customers with segment, channel, probability and revenue."""
     return (
         banded.where(F.col("ChurnRisk") == RISK_BANDS[2])
         .join(customers.select("CustomerID", "Segment", "AcqChannel"), "CustomerID", "inner")

@@ -64,6 +64,7 @@ def revenue_by_channel(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def segment_performance(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """By segment, non-buyers included: customers, orders, revenue, order value, CLV estimate, orders per customer."""
     out = _by_attribute(customers, customer_rollup(orders), ["Segment"], "CLV_Estimate", "AvgOrders")
     return out.orderBy(F.desc("TotalRevenue"), "Segment")
 
@@ -106,6 +107,7 @@ HEALTH_CLASSES = {"Champion": "Champion", "Loyal": "Loyal", "New": "New or Poten
 
 
 def segment_health(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Exact revenue and customers per segment with a health class for charts."""
     agg = (
         _with_rollup(customers, customer_rollup(orders))
         .groupBy("Segment")
@@ -175,6 +177,7 @@ def new_vs_returning(orders: DataFrame) -> DataFrame:
 
 
 def monthly_order_trend(orders: DataFrame) -> DataFrame:
+    """Per month: orders, buyers, revenue, order value, margin, returns and return rate."""
     agg = orders.groupBy(F.date_format("OrderDate", "yyyy-MM").alias("YearMonth")).agg(
         F.count(F.lit(1)).alias("Orders"),
         F.count_distinct("CustomerID").alias("UniqueCustomers"),
@@ -223,6 +226,7 @@ def approx_monthly_unique_customers(purchases: DataFrame, rsd: float = 0.015, ex
 
 
 def acquisition_cohorts(customers: DataFrame) -> DataFrame:
+    """New customers, subscribers and mean age per join month and acquisition channel."""
     return (
         customers.groupBy(F.date_format("JoinDate", "yyyy-MM").alias("CohortMonth"), "AcqChannel")
         .agg(
@@ -258,6 +262,7 @@ def repeat_purchase_bands(purchases: DataFrame) -> DataFrame:
 
 
 def last_order_dates(purchases: DataFrame) -> DataFrame:
+    """The latest OrderDate per CustomerID."""
     return purchases.groupBy("CustomerID").agg(F.max("OrderDate").alias("LastOrderDate"))
 
 
@@ -277,6 +282,7 @@ def churn_indicator(customers: DataFrame, purchases: DataFrame, as_of=DEFAULT_AS
 
 
 def churn_by_segment(customers: DataFrame, purchases: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Share of customers at churn risk by segment alone."""
     return churn_indicator(customers, purchases, as_of, days, by=("Segment",))
 
 

@@ -30,6 +30,7 @@ TIER_ORDER = ("Nano", "Micro", "Mid-tier", "Macro", "Mega")
 
 
 def as_date(value) -> Column:
+    """A date Column from a date, an ISO string or a Column."""
     if isinstance(value, Column):
         return value
     if isinstance(value, (dt.date, dt.datetime)):
@@ -77,6 +78,7 @@ def build_products(products: DataFrame) -> DataFrame:
 
 
 def campaign_end_date(as_of) -> Column:
+    """StartDate + DurationDays, capped at ``as_of``."""
     end = F.date_add(F.col("StartDate"), F.col("DurationDays").cast("int"))
     return F.least(end, as_date(as_of))
 
@@ -324,6 +326,7 @@ def build_calendar(spark: SparkSession, start, end) -> DataFrame:
 
 
 def calendar_columns(days: DataFrame) -> DataFrame:
+    """Calendar attributes of a DataFrame holding one Date column."""
     d = F.col("Date")
     return days.select(
         d,

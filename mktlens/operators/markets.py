@@ -102,6 +102,7 @@ def margin_bands(report: DataFrame, high: float = 40, medium: float = 30, key: s
 
 
 def influencer_roi(influencers: DataFrame) -> DataFrame:
+    """Every partnership with rounded fee, revenue, ROAS and cost per engagement, best ROAS first."""
     return influencers.select(
         "InfluencerID",
         "Handle",
@@ -120,6 +121,7 @@ def influencer_roi(influencers: DataFrame) -> DataFrame:
 
 
 def influencer_tier_performance(influencers: DataFrame) -> DataFrame:
+    """Influencer counts and means by tier, best mean ROAS first."""
     return (
         influencers.groupBy("Tier")
         .agg(
@@ -158,6 +160,7 @@ def influencer_tier_profile(influencers: DataFrame, tiers=TIER_ORDER) -> DataFra
 
 
 def influencer_reach_points(influencers: DataFrame) -> DataFrame:
+    """Followers in thousands, engagement rate and tier per influencer."""
     return influencers.select(
         "InfluencerID",
         (F.col("Followers").cast("double") / 1000).alias("FollowersK"),
@@ -202,6 +205,7 @@ def audience_growth(audience: DataFrame, chronological: bool = False) -> DataFra
 
 
 def audience_profile(audience: DataFrame) -> DataFrame:
+    """Start and end followers, flows and growth per platform, largest audience first."""
     net = F.col("EndFollowers") - F.col("StartFollowers")
     return _growth(audience).select(
         "Platform",
@@ -216,12 +220,14 @@ def audience_profile(audience: DataFrame) -> DataFrame:
 
 
 def follower_series(audience: DataFrame) -> DataFrame:
+    """Total followers in thousands per platform and date."""
     return audience.select(
         "Platform", "Date", (F.col("TotalFollowers").cast("double") / 1000).alias("FollowersK")
     ).orderBy("Platform", "Date")
 
 
 def follower_flow_trend(audience: DataFrame) -> DataFrame:
+    """New, lost and net followers per month and platform."""
     return (
         audience.groupBy("YearMonth", "Platform")
         .agg(

@@ -29,6 +29,7 @@ RECOMMENDED_CONF = {
 
 
 def builder(app: str = "mktlens", master: str | None = None, shuffle_partitions: int | None = None):
+    """A SparkSession builder with the settings these jobs are tuned for."""
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -40,6 +41,7 @@ def builder(app: str = "mktlens", master: str | None = None, shuffle_partitions:
 
 
 def output_root(spark: SparkSession) -> str:
+    """Folder for published tables: ``spark.mktlens.output.dir`` or ``<warehouse>/mktlens``."""
     configured = spark.conf.get(OUTPUT_KEY, None)
     if configured:
         return configured.rstrip("/")

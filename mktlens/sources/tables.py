@@ -17,6 +17,7 @@ DEFAULT_PATTERN = "{root}/{name}.{fmt}"
 
 
 def table_path(root: str, name: str, fmt: str = "parquet", pattern: str = DEFAULT_PATTERN) -> str:
+    """Path of table ``name`` under ``root`` following ``pattern``."""
     return pattern.format(root=root.rstrip("/"), name=name, fmt=fmt)
 
 
