@@ -137,7 +137,7 @@ COUNTERS = ("Likes", "Comments", "Shares", "Saves", "Clicks", "VideoViews")
 def latest_snapshots(engagement: DataFrame) -> DataFrame:
     """The latest counter snapshot per PostID (latest SnapshotAt, then greatest EngagementID).
 
-    One hash aggregation on PostID with map-side partial aggregation, so a post
+    One aggregation on PostID with a partial step in every map task, so a post
     with many snapshots never moves more than one row per map task.
     """
     snap = F.max(F.struct("SnapshotAt", "EngagementID", *COUNTERS)).alias("s")
