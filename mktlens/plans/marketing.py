@@ -749,6 +749,13 @@ def churn_evaluation(spark, root, trees: int = 100, depth: int = 6):
     return _evaluation(spark, *_train(d, trees, depth))
 
 
+def feature_importance(spark, root, trees: int = 50, depth: int = 4):
+    """Impurity importance of each churn feature in the scoring forest, ascending."""
+    model, frame = _train(MarketingData(spark, root), trees, depth)
+    frame.unpersist()
+    return M.feature_importance_frame(spark, model)
+
+
 def churn_holdout_evaluation(spark, root, trees: int = 100, depth: int = 6):
     """Hold-out report of a forest trained on leak-free labels (history before, label after the cut-off)."""
     d = MarketingData(spark, root)

@@ -200,3 +200,10 @@ def test_holdout_evaluation_has_the_same_shape(spark, odd):
     imps = [v for (m, c), v in ev.items() if c == "feature"]
     assert abs(sum(imps) - 1) < 1e-9
     assert 0.0 <= ev[("roc_auc", "all")] <= 1.0
+
+
+def test_feature_importance_table(spark, odd):
+    rows = plans.feature_importance(spark, odd).collect()
+    assert [r.Feature for r in rows] and sorted(r.Feature for r in rows) == sorted(M.FEATURES)
+    assert abs(sum(r.Importance for r in rows) - 1) < 1e-9
+    assert [r.Importance for r in rows] == sorted(r.Importance for r in rows)
