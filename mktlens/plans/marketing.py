@@ -749,6 +749,30 @@ def churn_evaluation(spark, root, trees: int = 100, depth: int = 6):
     return _evaluation(spark, *_train(d, trees, depth))
 
 
+def model_risk_distribution(spark, root):
+    """Buyers per churn risk band as scored by the trained forest, all bands listed."""
+    return M.risk_distribution(churn_scores(spark, root))
+
+
+def model_top_churn_risks(spark, root, n: int = 10):
+    """The buyers the trained forest rates most likely to churn, with orders and revenue."""
+    d = MarketingData(spark, root)
+    return M.top_churn_risks(churn_scores(spark, root).select("CustomerID", "ChurnProbability", "ChurnRisk"), d.features, n)
+
+
+def model_revenue_at_risk(spark, root, retained: float = 0.3):
+    """Customers, revenue, recency and protectable revenue per risk band of the trained forest."""
+    d = MarketingData(spark, root)
+    return M.revenue_at_risk(churn_scores(spark, root).select("CustomerID", "ChurnProbability", "ChurnRisk"), d.features, retained)
+
+
+def model_win_back_list(spark, root):
+    """Every buyer the trained forest puts in the high-risk band, for a win-back campaign."""
+    d = MarketingData(spark, root)
+    banded = churn_scores(spark, root).select("CustomerID", "ChurnProbability", "ChurnRisk")
+    return M.win_back_list(banded, d.customers, d.features)
+
+
 def feature_importance(spark, root, trees: int = 50, depth: int = 4):
     """Impurity importance of each churn feature in the scoring forest, ascending."""
     model, frame = _train(MarketingData(spark, root), trees, depth)

@@ -207,3 +207,16 @@ def test_feature_importance_table(spark, odd):
     assert [r.Feature for r in rows] and sorted(r.Feature for r in rows) == sorted(M.FEATURES)
     assert abs(sum(r.Importance for r in rows) - 1) < 1e-9
     assert [r.Importance for r in rows] == sorted(r.Importance for r in rows)
+
+
+def test_model_scored_reports_are_consistent(spark, odd):
+    dist = {r.ChurnRisk: r.Customers for r in plans.model_risk_distribution(spark, odd).collect()}
+    buyers = plans.MarketingData(spark, odd).labels.count()
+    assert set(dist) == set(M.RISK_BANDS) and sum(dist.values()) == buyers
+    risk = {r.ChurnRisk: r for r in plans.model_revenue_at_risk(spark, odd).collect()}
+    assert {k: v.Customers for k, v in risk.items()} == dist
+    wb = plans.model_win_back_list(spark, odd).collect()
+    assert len(wb) == dist["High Risk"] and all(r.ChurnProbability > 0.6 for r in wb)
+    top = plans.model_top_churn_risks(spark, odd).collect()
+    assert len(top) == min(10, buyers)
+    assert [r.ChurnProbability for r in top] == sorted((r.ChurnProbability for r in top), reverse=True)
