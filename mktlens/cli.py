@@ -42,6 +42,7 @@ def main(argv=None) -> int:
     ap.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
     ap.add_argument("--save", default=None, help="write the result to this path")
     ap.add_argument("--format", default="parquet", help="file format for --save")
+    ap.add_argument("--large", action="store_true", help="use the settings for large inputs (see mktlens.session)")
     args = ap.parse_args(argv)
     if args.list:
         for name in sorted(registry):
@@ -50,7 +51,7 @@ def main(argv=None) -> int:
         return 0
     if not args.job or not args.root or args.job not in registry:
         ap.error("give a known job and a data folder (see --list)")
-    b = builder(master=args.master)
+    b = builder(master=args.master, large=args.large)
     if args.out:
         b = b.config(OUTPUT_KEY, args.out)
     spark = b.getOrCreate()

@@ -28,15 +28,34 @@ RECOMMENDED_CONF = {
 }
 
 
-def builder(app: str = "mktlens", master: str | None = None, shuffle_partitions: int | None = None):
-    """A SparkSession builder with the settings these jobs are tuned for."""
+# Settings for large inputs: start with many shuffle partitions and let
+# adaptive execution merge them towards the advisory size, read input splits
+# of the same size, and keep streaming state on local disk through RocksDB.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def builder(app: str = "mktlens", master: str | None = None, shuffle_partitions: int | None = None, large: bool = False):
+    """A SparkSession builder with the settings these jobs are tuned for.
+
+    ``large=True`` adds :data:`LARGE_SCALE_CONF` for cluster runs over large
+    inputs; ``shuffle_partitions`` overrides the shuffle partition count.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
-    for k, v in RECOMMENDED_CONF.items():
-        b = b.config(k, v)
+    conf = dict(RECOMMENDED_CONF)
+    if large:
+        conf.update(LARGE_SCALE_CONF)
     if shuffle_partitions:
-        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for k, v in conf.items():
+        b = b.config(k, v)
     return b
 
 
