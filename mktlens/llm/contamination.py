@@ -1,7 +1,9 @@
 """Finds passages of benchmark items in training texts.
 
-The benchmark items form an inverted index with BM25 weights, each item's scaled
-so that a passage with all its words scores 1. Every text is cut into
+The benchmark items form an inverted index with BM25 weights. Its terms are pairs
+of neighbouring words, since single words are too common to tell a passage from
+the rest, and each item's weights are scaled so that a passage with all of them
+scores 1. Every text is cut into
 overlapping passages, and each passage is a query: block-max WAND returns all
 items with a score of ``threshold`` or more. An item counts as leaked if the text
 then holds ``overlap`` of the shingles both of its question and of its answer,
@@ -57,8 +59,9 @@ class Index:
         self.heads = _words(pa.array([t[:n] for (_, t), n in zip(items, heads)], pa.string())).counts
         self.passage = max(SHORTEST_PASSAGE, 2 * int(words.counts.max(initial=0)))
 
-        item = np.repeat(np.arange(len(items)), words.counts)
-        self.terms, term = np.unique(words.hashes, return_inverse=True)
+        first, pairs = words.windows(2)
+        item = np.searchsorted(words.bounds, first, side="right") - 1
+        self.terms, term = np.unique(pairs, return_inverse=True)
         pair, times = np.unique(term * max(1, len(items)) + item, return_counts=True)
         term, item = pair // max(1, len(items)), pair % max(1, len(items))
         having = np.bincount(term, minlength=len(self.terms))
@@ -137,14 +140,16 @@ def _search(shared, threshold: float, overlap: float):
         for b in batches:
             for part in slices(b, "body"):
                 words = _words(part.column("body"))
-                term = np.minimum(np.searchsorted(index.terms, words.hashes), n_terms - 1)
-                known = np.flatnonzero(index.terms[term] == words.hashes)
+                first, own = words.windows(2)
+                term = np.minimum(np.searchsorted(index.terms, own), n_terms - 1)
+                known = index.terms[term] == own
+                first, term = first[known], term[known]
                 # half passages are numbered through, and one is left free between texts
-                text = np.repeat(np.arange(part.num_rows), words.counts)[known]
+                text = np.searchsorted(words.bounds, first, side="right") - 1
                 halves = words.counts // half + 2
                 base = np.cumsum(halves) - halves
-                at = base[text] + (known - words.bounds[text]) // half
-                pairs = np.unique(at * n_terms + term[known])
+                at = base[text] + (first - words.bounds[text]) // half
+                pairs = np.unique(at * n_terms + term)
                 bound = np.bincount(pairs // n_terms, index.best[pairs % n_terms], minlength=int(halves.sum()) + 1)
                 rows: dict[tuple[int, int], float] = {}
                 for k in np.flatnonzero(bound[:-1] + bound[1:] >= threshold):
@@ -173,7 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and benchmark item (item_id, text) that it holds.
 
     Returns ``id_col``, row_hash (of the text), item_id, score, question_overlap and
-    answer_overlap. Items without a word or an id, and null texts, match nothing.
+    answer_overlap. Items of fewer than two words or without an id, and null texts, match nothing.
     A benchmark of more than ``INDEX_BYTES`` is searched in parts of about that size.
     """
     spark = docs.sparkSession
@@ -185,8 +190,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = []
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        if own:
-            found.append(rows.mapInArrow(_search(spark.sparkContext.broadcast(Index(sorted(map(tuple, own)))), threshold, overlap), schema))
+        index = Index(sorted(map(tuple, own)))
+        if len(index.terms):
+            found.append(rows.mapInArrow(_search(spark.sparkContext.broadcast(index), threshold, overlap), schema))
     return reduce(DataFrame.union, found or [spark.createDataFrame([], schema)]).withColumnRenamed("row_id", id_col)
 
 

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -112,56 +113,34 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
 
 class WordIds:
-    """Token ids of words separated by white space, for tokenizers that drop white space.
-
-    Words not met before are encoded together, with a special token between
-    them that the tokenizer never merges with its neighbours.
-    """
+    """Token ids of words separated by white space, for tokenizers that drop white space."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.mark, self.text = next((i, t.content) for i, t in added.items() if t.special)
-        self.special = [t.content for t in added.values()]
         self.clear()
 
     def clear(self) -> None:
         self.place: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(1 << 18, np.int64)
-
-    def _add(self, words: list[str], lists: list[np.ndarray]) -> None:
-        n, used = len(self.place), self.ends[len(self.place) - 1] if self.place else 0
-        ends = used + np.cumsum([len(x) for x in lists])
-        while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        while len(self.ends) < n + len(words):
-            self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-        self.ids[used : ends[-1]] = np.concatenate(lists)
-        self.ends[n : n + len(words)] = ends
-        self.place.update(zip(words, range(n, n + len(words))))
-
-    def _encode(self, words: list[str]) -> None:
-        plain = [w for w in words if not any(s in w for s in self.special)]
-        for i in range(0, len(plain), 2000):
-            some = plain[i : i + 2000]
-            ids = np.array(self.tokenizer.encode(self.text.join(some), add_special_tokens=False).ids, np.uint32)
-            parts = np.split(ids, np.flatnonzero(ids == self.mark))
-            self._add(some, [parts[0], *(p[1:] for p in parts[1:])])
-        odd = [w for w in words if any(s in w for s in self.special)]
-        if odd:
-            self._add(odd, [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(odd, add_special_tokens=False)])
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(0, np.int64)
+
+    def _add(self, words: list[str]) -> None:
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = len(self.ids) + np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))
+        self.place.update(zip(words, range(len(self.ends), len(self.ends) + len(words))))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(lists), np.uint32)))
+        self.ends = np.concatenate((self.ends, ends))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids begin (one more entry than texts)."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         flat = words.flatten().dictionary_encode()
         unique = flat.dictionary.to_pylist()
-        if len(self.place) > CACHE_LIMIT:
+        if len(self.place) > 2 * CACHE_LIMIT:
             self.clear()
         new = [w for w in unique if w not in self.place]
         if new:
-            self._encode(new)
+            self._add(new)
         at = np.array([self.place[w] for w in unique], np.int64)
         begins = np.where(at > 0, self.ends[at - 1], 0)
         index = flat.indices.to_numpy(zero_copy_only=False)

@@ -9,7 +9,8 @@ from mktlens.llm.contamination import Index, find_leaks
 
 
 def _items(rng, n=150):
-    word = lambda: rng.choice(["the", "of", "and", *(f"b{i}" for i in range(800))])
+    vocabulary = ["the", "of", "and", *(f"b{i}" for i in range(800))]
+    word = lambda: rng.choice(vocabulary)
     return [(i, " ".join(word() for _ in range(rng.randrange(8, 50))) + ". " + " ".join(word() for _ in range(6)) + ".") for i in range(n)]
 
 
@@ -22,8 +23,8 @@ def test_search_finds_all_that_scoring_every_item_finds():
         for t in terms:
             for item, weight in zip(*index.postings[t][:2]):
                 scores[item] = scores.get(item, 0) + weight
-        for threshold in (0.1, 0.3, 0.5):
-            assert {i for i, _ in index.search(terms, threshold)} == {i for i, s in scores.items() if s >= threshold + 1e-12}
+        for threshold in (0.1003, 0.3003, 0.5003):  # no sum of few equal weights falls on these
+            assert {i for i, _ in index.search(terms, threshold)} == {i for i, s in scores.items() if s >= threshold}
 
 
 @pytest.mark.parametrize("size", [16 << 20, 4000])
@@ -32,7 +33,8 @@ def test_planted_items_are_found(spark, monkeypatch, size):
     monkeypatch.setattr(contamination, "INDEX_BYTES", size)
     rng = random.Random(2)
     items = _items(rng)
-    filler = lambda n: " ".join(rng.choice(["the", "of", "and", *(f"f{i}" for i in range(3000))]) for _ in range(n))
+    vocabulary = ["the", "of", "and", *(f"f{i}" for i in range(3000))]
+    filler = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
     rows, want = [], set()
     for i in range(200):
         item, text = rng.choice(items)
