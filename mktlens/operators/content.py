@@ -275,13 +275,15 @@ def sponsored_lift(rows: DataFrame) -> DataFrame:
 CONTENT_TYPES = ("Reel", "Carousel", "Static Image", "Story", "Video", "Article", "Poll", "Live")
 
 
-def engagement_matrix(rows: DataFrame, types=CONTENT_TYPES) -> DataFrame:
+def engagement_matrix(rows: DataFrame) -> DataFrame:
     """Mean EngagementRate with platforms as rows and content types as columns (absent cells NULL).
 
-    Fixing the column values avoids a pass to find them; posts of other or
-    NULL types are not shown.
+    The known types come first, then any others that the posts have. Posts
+    without a type are not shown.
     """
-    return rows.groupBy("Platform").pivot("ContentType", list(types)).agg(exact_mean("EngagementRate"))
+    found = {r.ContentType for r in rows.select("ContentType").where("ContentType IS NOT NULL").distinct().collect()}
+    types = [*CONTENT_TYPES, *sorted(found - set(CONTENT_TYPES))]
+    return rows.groupBy("Platform").pivot("ContentType", types).agg(exact_mean("EngagementRate"))
 
 
 def engagement_distribution(rows: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -197,31 +197,17 @@ def monthly_order_trend(orders: DataFrame) -> DataFrame:
     ).orderBy("YearMonth")
 
 
-def approx_monthly_unique_customers(purchases: DataFrame, rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
+def approx_monthly_unique_customers(purchases: DataFrame, size: int = 14) -> DataFrame:
     """Per month: exact distinct orders and an approximate distinct-buyer count.
 
-    Orders are deduplicated on OrderID first, so the monthly order count is a
-    plain count. Buyers are counted with a HyperLogLog++ sketch (relative
-    standard error ``rsd``; 0.015 keeps the 5% bound beyond four standard
-    errors), merged across tasks. Months whose estimate is at most
-    ``exact_below`` are recounted exactly in a second pass restricted to those
-    months, so small counts are exact while large months stay sketch-only.
+    Buyers are counted with a theta sketch of 2**``size`` values, merged across
+    tasks. It is exact until it is full; beyond, its relative standard error is
+    below 1%.
     """
-    month = F.date_format("OrderDate", "yyyy-MM").alias("YearMonth")
-    orders = purchases.dropDuplicates(["OrderID"]).select(month, "CustomerID")
-    est = orders.groupBy("YearMonth").agg(
+    orders = purchases.dropDuplicates(["OrderID"]).select(F.date_format("OrderDate", "yyyy-MM").alias("YearMonth"), "CustomerID")
+    return orders.groupBy("YearMonth").agg(
         F.count(F.lit(1)).alias("Orders"),
-        F.approx_count_distinct("CustomerID", rsd).alias("_est"),
-    )
-    small = est.where(F.col("_est") <= exact_below).select("YearMonth")
-    # at most one row per calendar month: a bounded broadcast
-    exact = (
-        orders.join(F.broadcast(small), "YearMonth", "inner")
-        .groupBy("YearMonth")
-        .agg(F.count_distinct("CustomerID").alias("_exact"))
-    )
-    return est.join(exact, "YearMonth", "left").select(
-        "YearMonth", "Orders", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("UniqueCustomers")
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("CustomerID", size)), F.lit(0)).cast("long").alias("UniqueCustomers"),
     )
 
 

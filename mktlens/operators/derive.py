@@ -212,7 +212,8 @@ def delivery_metrics(campaign_daily: DataFrame) -> DataFrame:
 
 def build_campaign_daily(campaign_daily: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Daily delivery table: :func:`delivery_metrics` plus the campaign's platform (NULL if unknown)."""
-    plat = campaigns.select("CampaignID", "Platform")
+    # one row per campaign lets Spark drop the join where Platform is not used
+    plat = campaigns.groupBy("CampaignID").agg(F.max("Platform").alias("Platform"))
     out = delivery_metrics(campaign_daily).join(plat, "CampaignID", "left")
     return out.select("PerfID", "CampaignID", "Platform", *DELIVERY_COLUMNS[2:], "ROAS", "CPC", "CPA", "CTR", "ConvRate")
 
@@ -235,7 +236,8 @@ ORDER_COLUMNS = (
 def order_economics(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue = Quantity * UnitPrice and Margin = Revenue * MarginPct (NULL for unknown products)."""
     revenue = (F.col("Quantity") * F.col("UnitPrice")).cast(DEC2)
-    margins = products.select("ProductID", "MarginPct")
+    # one row per product lets Spark drop the join where Margin is not used
+    margins = products.groupBy("ProductID").agg(F.max("MarginPct").alias("MarginPct"))
     return (
         orders.join(margins, "ProductID", "left")
         .withColumn("Revenue", revenue)

@@ -166,7 +166,8 @@ def key_findings(
 
     Winners are the top row of each report (ties to the smaller key): platform
     by reach and by mean engagement rate, content type by mean engagement rate,
-    acquisition channel by lifetime value, influencer tier by mean ROAS.
+    acquisition channel by lifetime value, influencer tier by mean ROAS. Parts
+    without rows leave their columns empty.
     """
     parts = [
         _top1(platform_perf, "Platform", "TotalReach", "TopPlatformByReach"),
@@ -190,8 +191,10 @@ def key_findings(
         scored.agg(F.count_if(F.col("ChurnProbability") > high_risk).alias("HighRiskCustomers")),
         auc.select(F.col("AUC")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
+    # an aggregate has one row even where its part has none
+    one = [p.agg(*[F.first(c).alias(c) for c in p.columns]) for p in parts]
+    out = one[0]
+    for p in one[1:]:
         out = out.crossJoin(p)
     return out
 

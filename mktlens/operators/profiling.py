@@ -56,7 +56,8 @@ def numeric_distributions(df: DataFrame, cols, bins: int = 10, accuracy: int = 1
 
     Bins span Min to Max; each is closed on the left and the last also on the
     right; when Min = Max every value falls in the first bin. Quartiles come
-    from ``percentile_approx`` (rank error at most Count/accuracy).
+    from ``percentile_approx`` (rank error at most Count/accuracy). A column
+    without values has a row with a Count of 0.
     """
     long = _long(df, cols)
     q = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)
@@ -77,9 +78,10 @@ def numeric_distributions(df: DataFrame, cols, bins: int = 10, accuracy: int = 1
     hist = binned.groupBy("Column").agg(
         F.array(*[F.count_if(F.col("bin") == i) for i in range(bins)]).alias("Histogram")
     )
-    return stats.join(hist, "Column", "left").select(
+    every = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("Column"))
+    return every.join(stats, "Column", "left").join(hist, "Column", "left").select(
         "Column",
-        "Count",
+        F.coalesce("Count", F.lit(0)).alias("Count"),
         "Mean",
         F.when(F.col("Count") >= 2, F.col("StdDev")).alias("StdDev"),
         "Min",
@@ -87,7 +89,7 @@ def numeric_distributions(df: DataFrame, cols, bins: int = 10, accuracy: int = 1
         F.col("q")[0].alias("Q1"),
         F.col("q")[1].alias("Median"),
         F.col("q")[2].alias("Q3"),
-        "Histogram",
+        F.coalesce("Histogram", F.array(*[F.lit(0).cast("long")] * bins)).alias("Histogram"),
     )
 
 

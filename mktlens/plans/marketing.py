@@ -24,8 +24,8 @@ from mktlens.operators import insights as I
 from mktlens.operators import markets as K
 from mktlens.operators import profiling as P
 from mktlens.schemas import RAW_TABLES
-from mktlens.session import ensure_checkpoint_dir, output_root
-from mktlens.sources.tables import load_tables, read_raw, write_table
+from mktlens.session import ensure_checkpoint_dir, fresh_subdir, output_root
+from mktlens.sources.tables import load_tables, publish_table, read_raw
 
 AS_OF = D.DEFAULT_AS_OF
 
@@ -136,10 +136,8 @@ class MarketingData:
 
 
 def _publish(spark: SparkSession, name: str, df: DataFrame, out: str | None = None) -> DataFrame:
-    """Replace table ``name`` under the output folder with ``df`` and return it read back."""
-    path = f"{out or output_root(spark)}/{name}"
-    write_table(df, path)
-    return spark.read.parquet(path)
+    """Publish ``df`` as table ``name`` under the output folder and return it read back."""
+    return publish_table(df, out or output_root(spark), name)
 
 
 # ---------------------------------------------------------------------------
@@ -575,13 +573,13 @@ def share_of_total(spark, root):
 def blended_roas(spark, root):
     """All order revenue over all campaign spend."""
     d = MarketingData(spark, root)
-    return I.blended_roas(d.orders, d.campaign_performance)
+    return I.blended_roas(d.orders, d.delivery)
 
 
 def attributed_roas(spark, root):
     """Campaign-attributed order revenue over spend by platform and objective."""
     d = MarketingData(spark, root)
-    return I.attributed_roas(d.orders, d.raw("campaigns"), d.campaign_performance)
+    return I.attributed_roas(d.orders, d.raw("campaigns"), d.delivery)
 
 
 def yoy_growth(spark, root):
@@ -830,14 +828,12 @@ def _evaluation(spark, model, frame):
 # Publishing
 
 def dashboard_refresh(spark, root, out: str | None = None):
-    """Load the analysis tables and fresh predictions and publish them as SQL-queryable views."""
+    """Load the analysis tables and fresh predictions and publish them as tables that SQL finds by name."""
     load_marketing_tables(spark, root, out).collect()
     churn_scoring(spark, root, out)
-    base = out or output_root(spark)
     names = list(MarketingData(spark, root).analysis_tables()) + ["churn_predictions"]
-    for name in names:
-        spark.read.parquet(f"{base}/{name}").createOrReplaceTempView(name)
-    parts = [spark.sql(f"SELECT '{n}' AS ViewName, count(*) AS Rows FROM {n}") for n in names]
+    database = spark.catalog.currentDatabase()
+    parts = [spark.sql(f"SELECT '{n}' AS ViewName, count(*) AS Rows FROM `{database}`.`{n}`") for n in names]
     res = parts[0]
     for p in parts[1:]:
         res = res.unionByName(p)
@@ -867,8 +863,9 @@ def write_clustered_tables(spark, root, out: str | None = None):
     rows = []
     for name, cols in CLUSTERING:
         df = tables[name]
-        path = f"{base}/{name}"
-        write_clustered(df, path, cols)
+        path = fresh_subdir(f"{base}/{name}", "run")
+        # equal days and platforms of posts may spread over several ranges
+        write_clustered(df, path, [*cols, "PostID"] if name == "posts" else cols)
         back = spark.read.parquet(path)
         rows.append(back.agg(F.count(F.lit(1)).alias("Rows")).select(F.lit(name).alias("TableName"), F.lit(", ".join(cols)).alias("ClusterColumns"), "Rows"))
     res = rows[0]
@@ -902,8 +899,11 @@ def export_encoding(spark, root):
 def key_findings(spark, root):
     """One-row executive summary across content, campaigns, customers, influencers and the churn model."""
     d = MarketingData(spark, root)
-    scores = churn_scores(spark, root)
-    model_auc = M.roc_auc(scores.join(d.labels.select("CustomerID", "IsChurned"), "CustomerID"), score="ChurnProbability")
+    ensure_checkpoint_dir(spark)
+    model, frame = _train(d, 50, 4)
+    scores = M.score_churn(model, frame).select("CustomerID", "IsChurned", "IsTest", "RawProbability", "ChurnProbability").checkpoint()
+    frame.unpersist()
+    model_auc = M.roc_auc(scores.where("IsTest"), score="RawProbability")
     return I.key_findings(
         T.platform_performance(d.content),
         T.content_type_profile(d.content),

@@ -18,40 +18,29 @@ from pyspark.sql import SparkSession
 
 OUTPUT_KEY = "spark.mktlens.output.dir"
 
-# Settings suited to these jobs: adaptive execution re-plans joins and merges
-# small shuffle partitions at run time, and splits skewed join partitions.
+# Settings suited to these jobs at any size: adaptive execution merges small
+# shuffle partitions and splits skewed ones at run time, and streaming state
+# lives on disk through RocksDB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-}
-
-
-# Settings for large inputs: start with many shuffle partitions and let
-# adaptive execution merge them towards the advisory size, read input splits
-# of the same size, and keep streaming state on local disk through RocksDB.
-LARGE_SCALE_CONF = {
-    "spark.sql.shuffle.partitions": "20000",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
-def builder(app: str = "mktlens", master: str | None = None, shuffle_partitions: int | None = None, large: bool = False):
+def builder(app: str = "mktlens", master: str | None = None, shuffle_partitions: int | None = None):
     """A SparkSession builder with the settings these jobs are tuned for.
 
-    ``large=True`` adds :data:`LARGE_SCALE_CONF` for cluster runs over large
-    inputs; ``shuffle_partitions`` overrides the shuffle partition count.
+    ``shuffle_partitions`` overrides the partition count of streams, and of
+    batch jobs without adaptive execution.
     """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
     conf = dict(RECOMMENDED_CONF)
-    if large:
-        conf.update(LARGE_SCALE_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for k, v in conf.items():

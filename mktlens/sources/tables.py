@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mktlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from mktlens.session import fresh_subdir
 
 DEFAULT_PATTERN = "{root}/{name}.{fmt}"
 
@@ -48,6 +49,29 @@ def write_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet")
         write_table(df, f"{root.rstrip('/')}/{name}", fmt)
 
 
+def publish_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``root``/``name`` and point the table ``name`` to it.
+
+    Returns the new folder's rows. Readers of earlier runs keep their files, and
+    a failed write leaves the table as it was. The session's catalog holds the
+    name, so with a shared metastore other sessions can query it too.
+    """
+    spark = df.sparkSession
+    path = fresh_subdir(f"{root.rstrip('/')}/{name}", "run")
+    df.write.parquet(path)
+    table = f"`{spark.catalog.currentDatabase()}`.`{name}`"
+    back = spark.read.parquet(path)
+    # the table is external, so dropping its name deletes no files
+    if spark.catalog.tableExists(table) and spark.table(table).schema != back.schema:
+        spark.sql(f"DROP TABLE {table}")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return back
+
+
 def parse_dates(df: DataFrame, cols, add_year_month: str | None = None) -> DataFrame:
     """Turn text columns holding ISO dates into dates (unparseable text becomes NULL).
 
@@ -67,18 +91,3 @@ def write_and_count(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame
     """Write ``df`` to ``path`` (replacing it) and return the table read back."""
     write_table(df, path, fmt)
     return df.sparkSession.read.format(fmt).load(path)
-
-
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Make each DataFrame queryable by name in SQL (``spark.sql('select ... from name')``)."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-
-
-def count_rows(tables: dict[str, DataFrame], name_col: str = "TableName") -> DataFrame:
-    """One row per table with its row count, computed as one distributed count per table."""
-    parts = [df.agg(F.count(F.lit(1)).alias("Rows")).select(F.lit(name).alias(name_col), "Rows") for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -16,10 +16,3 @@ def test_runs_and_saves(spark, small, tmp_path):
     assert cli.main(["platform_virality", small, "--save", str(out), "--show", "0"]) == 0
     back = spark.read.parquet(str(out)).collect()
     assert len(back) == spark.read.parquet(f"{small}/posts.parquet").select("Platform").distinct().count()
-
-
-def test_large_settings_are_offered():
-    from mktlens.session import LARGE_SCALE_CONF
-
-    assert int(LARGE_SCALE_CONF["spark.sql.shuffle.partitions"]) > 1000
-    assert "RocksDB" in LARGE_SCALE_CONF["spark.sql.streaming.stateStore.providerClass"]

@@ -57,7 +57,8 @@ def test_clustered_tables_read_back_unchanged(spark, small, tmp_path):
     out = {r.TableName: (r.ClusterColumns, r.Rows) for r in plans.write_clustered_tables(spark, small, str(tmp_path)).collect()}
     d = plans.MarketingData(spark, small).analysis_tables()
     for name, cols in plans.CLUSTERING:
-        back = spark.read.parquet(str(tmp_path / "clustered" / name))
+        (run,) = (tmp_path / "clustered" / name).iterdir()
+        back = spark.read.parquet(str(run))
         assert out[name] == (", ".join(cols), d[name].count())
         assert normalise(back.select(*d[name].columns).collect()) == normalise(d[name].collect())
 
@@ -85,3 +86,23 @@ def test_clustered_write_with_folder_partitions(spark, small, tmp_path):
     back = spark.read.parquet(str(tmp_path / "o")).select(*df.columns)
     assert normalise(back.collect()) == normalise(df.collect())
     assert any(p.name.startswith("Platform=") for p in (tmp_path / "o").iterdir())
+
+
+def test_published_tables_outlive_later_runs(spark, small, tmp_path):
+    first = plans._publish(spark, "trial", spark.range(5), str(tmp_path))
+    second = plans._publish(spark, "trial", spark.range(7), str(tmp_path))
+    assert (first.count(), second.count(), spark.table("trial").count()) == (5, 7, 7)
+    broken = spark.range(3).selectExpr("raise_error('stop') AS id")
+    with pytest.raises(Exception, match="stop"):
+        plans._publish(spark, "trial", broken, str(tmp_path))
+    assert spark.table("trial").count() == 7
+
+
+def test_revenue_reports_do_not_read_products(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (plans.revenue_by_channel, plans.top_customers, plans.new_vs_returning, plans.customer_features):
+            assert "MarginPct" not in _plan(job(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
