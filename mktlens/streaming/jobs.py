@@ -5,18 +5,20 @@ Three jobs keep analysis tables current as raw rows arrive:
 * :func:`run_engagement_upsert` keeps the latest counter snapshot per post.
   The per-post maximum lives in the streaming state store (checkpointed), so
   late, older snapshots and repeated rows change nothing; each micro-batch
-  merges the posts it changed into the target table by PostID, rewriting only
-  the folders (months of PostDate) those posts fall in.
+  adds the posts it changed to the target table, whose readers take the newest
+  row per PostID.
 * :func:`run_orders_ingest` appends each OrderID once to the orders table. The
   set of seen OrderIDs is state with no watermark, so a repeat is dropped however
   late it arrives and late orders are never cut off. The file sink's commit log
   makes the append exactly-once across restarts.
 * :func:`run_campaign_spend` keeps running totals per campaign, counting each
-  PerfID once, and merges the campaigns a micro-batch changed into the totals
-  table.
+  PerfID once, and adds the campaigns a micro-batch changed to the totals table
+  in the same way.
 
 All three resume from their checkpoint after a stop or a lost executor: the
 source offsets, the state and the sink commits are in the checkpoint folder.
+The registered jobs start afresh unless ``target`` and ``checkpoint`` are given;
+with the same two folders, a rerun takes up where the last run stopped.
 State grows with the number of distinct keys; on large inputs configure the
 RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so state lives on disk.
@@ -33,6 +35,7 @@ from mktlens.operators import derive as D
 from mktlens.schemas import CAMPAIGN_DAILY, ENGAGEMENT, PURCHASES
 from mktlens.session import checkpoint_root, fresh_subdir, output_root
 from mktlens.sources.tables import read_raw, table_path
+from mktlens.streaming import changes
 
 
 def stream_files(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -61,100 +64,44 @@ def _await(query) -> None:
 # ---------------------------------------------------------------------------
 # Engagement upsert
 
-_SNAPSHOT_FIELDS = ("SnapshotAt", "EngagementID", *D.COUNTERS, "Platform", "PostDate", "Reach", "Impressions")
-
-
-def engagement_state(stream: DataFrame, posts: DataFrame) -> DataFrame:
-    """Streaming aggregate: per known PostID, the latest snapshot (SnapshotAt, then EngagementID)."""
-    attrs = D.unique_rows(posts, D.POST_METRIC_COLUMNS)
-    joined = stream.join(attrs, "PostID", "inner")
-    return joined.groupBy("PostID").agg(F.max(F.struct(*_SNAPSHOT_FIELDS)).alias("s"))
-
-
-def _current_engagement(state: DataFrame) -> DataFrame:
-    flat = state.select("PostID", *[F.col(f"s.{c}").alias(c) for c in _SNAPSHOT_FIELDS])
-    snaps = flat.select("EngagementID", "PostID", *D.COUNTERS)
-    posts = flat.select("PostID", "Platform", "PostDate", "Reach", "Impressions")
-    return D.engagement_metrics(snaps, posts)
-
-
-MERGE_BUCKETS = 64
-
-
-def merge_by_key(spark: SparkSession, changed: DataFrame, target: str, key: str, part=None, buckets: int = MERGE_BUCKETS) -> None:
-    """Upsert ``changed`` rows into the Parquet table at ``target`` by ``key``.
-
-    The table is split into folders by ``part`` (a Column computed from the
-    row; by default a hash of the key into ``buckets`` buckets). Only the
-    folders holding changed keys are read, merged (unchanged rows kept,
-    changed rows replaced) and rewritten through dynamic partition overwrite,
-    so a micro-batch costs the size of the folders it touches, not of the
-    table. ``part`` must not change for a key. Replaying a batch gives the
-    same table, so a restart after a failure in the middle of a write
-    converges.
-    """
-    folder = part if part is not None else F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    rows = changed.withColumn("_part", folder).persist()
-    cols = [*changed.columns, "_part"]
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(target)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(hpath):
-            touched = rows.select("_part").distinct()
-            # one row per touched folder, bounded by the folder count: a bounded broadcast
-            old = spark.read.parquet(target).join(F.broadcast(touched), "_part", "inner")
-            kept = old.join(rows.select(key), key, "left_anti")
-            merged = kept.select(*cols).unionByName(rows.select(*cols))
-        else:
-            merged = rows.select(*cols)
-        (
-            merged.repartition("_part")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_part")
-            .parquet(target)
-        )
-    finally:
-        rows.unpersist()
-
-
-def run_engagement_upsert(spark: SparkSession, source: str, posts: DataFrame, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Process every available engagement file into ``target`` and return the table.
-
-    The state store emits only the posts whose latest snapshot changed in a
-    micro-batch (update mode); those rows are merged into the target by PostID.
-    Rerunning with the same checkpoint continues where the last run stopped.
-    """
-    stream = stream_files(spark, source, ENGAGEMENT, max_files)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # new snapshots mostly concern recent posts, so folders by post month keep rewrites local
-        merge_by_key(spark, _current_engagement(batch), target, "PostID", F.date_format("PostDate", "yyyy-MM"))
-
+def _run_upsert(spark: SparkSession, state: DataFrame, finish, key: str, target: str, checkpoint: str, compact: bool) -> DataFrame:
+    """Add ``finish`` of the rows that each micro-batch changes in ``state`` to ``target`` and return its current rows."""
+    schema = finish(state).schema
+    changes.create(spark, target)
     q = (
-        engagement_state(stream, posts)
-        .writeStream.outputMode("update")
+        state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(lambda batch, batch_id: changes.append(finish(batch), target, batch_id))
         .trigger(availableNow=True)
         .start()
     )
     _await(q)
-    return read_merged(spark, target)
+    if compact:
+        changes.compact(spark, target, key, schema)
+    return changes.read(spark, target, key, schema)
 
 
-def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """A table written by :func:`merge_by_key`, without its folder column."""
-    return spark.read.parquet(target).drop("_part")
+def run_engagement_upsert(
+    spark: SparkSession, source: str, posts: DataFrame, target: str, checkpoint: str, max_files: int | None = None, compact: bool = False
+) -> DataFrame:
+    """Process every available engagement file into ``target`` and return the table.
+
+    The state store emits only the posts whose latest snapshot changed in a
+    micro-batch (update mode); only those are joined to their post. Rerunning
+    with the same checkpoint continues where the last run stopped. ``compact``
+    folds all batches so far into one at the end.
+    """
+    state = D.latest_snapshots(stream_files(spark, source, ENGAGEMENT, max_files))
+    known = D.unique_rows(posts, D.POST_METRIC_COLUMNS)
+    return _run_upsert(spark, state, lambda rows: D.engagement_metrics(rows, known), "PostID", target, checkpoint, compact)
 
 
-def engagement_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the engagement table of ``root`` into a fresh current-engagement table."""
+def engagement_snapshot_upsert(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream the engagement table of ``root`` into the current-engagement table."""
     posts = read_raw(spark, root, "posts")
-    run = fresh_subdir(checkpoint_root(spark), "engagement_upsert")
-    target = fresh_subdir(output_root(spark), "engagement_current")
-    return run_engagement_upsert(spark, table_path(root, "engagement"), posts, target, run)
+    checkpoint = checkpoint or fresh_subdir(checkpoint_root(spark), "engagement_upsert")
+    target = target or fresh_subdir(output_root(spark), "engagement_current")
+    return run_engagement_upsert(spark, table_path(root, "engagement"), posts, target, checkpoint)
 
 
 # ---------------------------------------------------------------------------
@@ -181,12 +128,12 @@ def run_orders_ingest(spark: SparkSession, source: str, products: DataFrame, tar
     return spark.read.parquet(target)
 
 
-def orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the purchases of ``root`` into a fresh orders table, each order exactly once."""
+def orders_stream_ingest(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream the purchases of ``root`` into the orders table, each order exactly once."""
     products = read_raw(spark, root, "products")
-    run = fresh_subdir(checkpoint_root(spark), "orders_ingest")
-    target = fresh_subdir(output_root(spark), "orders_stream")
-    return run_orders_ingest(spark, table_path(root, "purchases"), products, target, run)
+    checkpoint = checkpoint or fresh_subdir(checkpoint_root(spark), "orders_ingest")
+    target = target or fresh_subdir(output_root(spark), "orders_stream")
+    return run_orders_ingest(spark, table_path(root, "purchases"), products, target, checkpoint)
 
 
 # ---------------------------------------------------------------------------
@@ -215,30 +162,17 @@ def _spend_table(state: DataFrame) -> DataFrame:
     )
 
 
-def run_campaign_spend(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+def run_campaign_spend(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None, compact: bool = False) -> DataFrame:
     """Fold every available delivery file under ``source`` into the per-campaign totals at ``target``."""
-    stream = stream_files(spark, source, CAMPAIGN_DAILY, max_files)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, _spend_table(batch), target, "CampaignID")
-
-    q = (
-        spend_state(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(q)
-    return read_merged(spark, target)
+    state = spend_state(stream_files(spark, source, CAMPAIGN_DAILY, max_files))
+    return _run_upsert(spark, state, _spend_table, "CampaignID", target, checkpoint, compact)
 
 
-def campaign_spend_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the delivery rows of ``root`` into fresh running totals per campaign."""
-    run = fresh_subdir(checkpoint_root(spark), "campaign_spend")
-    target = fresh_subdir(output_root(spark), "campaign_spend")
-    return run_campaign_spend(spark, table_path(root, "campaign_daily"), target, run)
+def campaign_spend_stream(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream the delivery rows of ``root`` into the running totals per campaign."""
+    checkpoint = checkpoint or fresh_subdir(checkpoint_root(spark), "campaign_spend")
+    target = target or fresh_subdir(output_root(spark), "campaign_spend")
+    return run_campaign_spend(spark, table_path(root, "campaign_daily"), target, checkpoint)
 
 
 # ---------------------------------------------------------------------------
