@@ -40,7 +40,7 @@ def main(argv=None) -> int:
     ap.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
     ap.add_argument("--out", default=None, help="folder for published tables (spark.mktlens.output.dir)")
     ap.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
-    ap.add_argument("--save", default=None, help="write the result to this path")
+    ap.add_argument("--save", default=None, help="write the result to this new path")
     ap.add_argument("--format", default="parquet", help="file format for --save")
     args = ap.parse_args(argv)
     if args.list:
@@ -56,7 +56,7 @@ def main(argv=None) -> int:
     spark = b.getOrCreate()
     df = registry[args.job](spark, args.root)
     if args.save:
-        df.write.mode("overwrite").format(args.format).option("header", "true").save(args.save)
+        df.write.format(args.format).option("header", "true").save(args.save)
     if args.show:
         df.show(args.show, truncate=False)
     return 0

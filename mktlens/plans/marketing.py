@@ -9,7 +9,6 @@ Jobs that publish tables write them under :func:`mktlens.session.output_root`.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from mktlens.operators import markets as K
 from mktlens.operators import profiling as P
 from mktlens.schemas import RAW_TABLES
 from mktlens.session import ensure_checkpoint_dir, fresh_subdir, output_root
-from mktlens.sources.tables import load_tables, publish_table, read_raw
+from mktlens.sources.tables import load_tables, publish_table, read_raw, write_tables
 
 AS_OF = D.DEFAULT_AS_OF
 
@@ -144,17 +143,8 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, out: str | None = No
 # Loads
 
 def load_marketing_tables(spark: SparkSession, root: str, out: str | None = None, parallel: int = 4) -> DataFrame:
-    """Nightly load: write the ten analysis tables and report their row counts.
-
-    The tables are independent, so up to ``parallel`` writes are submitted at
-    once; small dimension writes then fill executors left idle by the large
-    fact writes instead of queueing behind them.
-    """
-    d = MarketingData(spark, root)
-    tables = d.analysis_tables()
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {name: pool.submit(_publish, spark, name, df, out) for name, df in tables.items()}
-        written = {name: f.result() for name, f in futures.items()}
+    """Nightly load: write the ten analysis tables, up to ``parallel`` at once, and report their row counts."""
+    written = write_tables(MarketingData(spark, root).analysis_tables(), out or output_root(spark), parallel)
     return P.row_count_audit(written).where(F.col("TableName") != "TOTAL")
 
 
@@ -875,7 +865,7 @@ def write_clustered_tables(spark, root, out: str | None = None):
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by, partitions: int | None = None, partition_by=None) -> None:
-    """Replace ``path`` with ``df`` range-partitioned and sorted by ``cluster_by``.
+    """Write ``df`` to the new folder ``path``, range-partitioned and sorted by ``cluster_by``.
 
     Without ``partitions`` the number of ranges is left to adaptive execution.
     ``partition_by`` additionally splits the files into one folder per value of
@@ -883,7 +873,7 @@ def write_clustered(df: DataFrame, path: str, cluster_by, partitions: int | None
     """
     cols = list(cluster_by)
     parts = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    writer = parts.sortWithinPartitions(*cols).write.mode("overwrite")
+    writer = parts.sortWithinPartitions(*cols).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

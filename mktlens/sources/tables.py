@@ -8,6 +8,8 @@ layout with ``pattern``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,20 +37,6 @@ def load_tables(spark: SparkSession, root: str, names=RAW_TABLES, fmt: str = "pa
     return {name: read_raw(spark, root, name, fmt, pattern) for name in names}
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
-def write_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> None:
-    """Replace each table ``name`` under ``root`` with its DataFrame."""
-    for name, df in tables.items():
-        write_table(df, f"{root.rstrip('/')}/{name}", fmt)
-
-
 def publish_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``root``/``name`` and point the table ``name`` to it.
 
@@ -72,6 +60,17 @@ def publish_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return back
 
 
+def write_tables(tables: dict[str, DataFrame], root: str, parallel: int = 4) -> dict[str, DataFrame]:
+    """Publish each table under its name and return the new rows of each.
+
+    The tables are independent, so up to ``parallel`` writes are submitted at
+    once; small writes then fill executors left idle by large ones.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(publish_table, df, root, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def parse_dates(df: DataFrame, cols, add_year_month: str | None = None) -> DataFrame:
     """Turn text columns holding ISO dates into dates (unparseable text becomes NULL).
 
@@ -85,9 +84,3 @@ def parse_dates(df: DataFrame, cols, add_year_month: str | None = None) -> DataF
     if add_year_month:
         out = out.withColumn("Year", F.year(add_year_month).cast("long")).withColumn("Month", F.month(add_year_month).cast("long"))
     return out
-
-
-def write_and_count(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the table read back."""
-    write_table(df, path, fmt)
-    return df.sparkSession.read.format(fmt).load(path)

@@ -320,4 +320,4 @@ def test_write_tables_replaces_content(spark, tmp_path):
     a = spark.createDataFrame([(1,), (2,)], "x long")
     write_tables({"t": a}, str(tmp_path))
     write_tables({"t": a.where("x = 1")}, str(tmp_path))
-    assert [r.x for r in spark.read.parquet(str(tmp_path / "t")).collect()] == [1]
+    assert [r.x for r in spark.table("t").collect()] == [1]

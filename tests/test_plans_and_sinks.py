@@ -14,7 +14,7 @@ import pytest
 from helpers import normalise
 from mktlens.plans import marketing as plans
 from mktlens.sources.encoding import export_encoding
-from mktlens.sources.tables import write_and_count
+from mktlens.sources.tables import publish_table
 
 REPORTS = [
     plans.platform_performance, plans.top_posts, plans.campaign_summary, plans.top_campaigns, plans.revenue_by_channel,
@@ -49,7 +49,7 @@ def test_filters_reach_the_scan(spark, small):
 def test_written_tables_read_back_unchanged(spark, small, tmp_path):
     d = plans.MarketingData(spark, small)
     for name, df in d.analysis_tables().items():
-        back = write_and_count(df, str(tmp_path / name))
+        back = publish_table(df, str(tmp_path), name)
         assert normalise(back.collect()) == normalise(df.collect())
 
 
