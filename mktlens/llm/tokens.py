@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -112,11 +113,42 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     return rows.mapInArrow(run, f"row_id {kind}, n_bytes long, n_tokens long, over_limit boolean").withColumnRenamed("row_id", id_col)
 
 
+def _byte_characters() -> dict[int, str]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the others from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_CHARACTERS = _byte_characters()
+
+
+def _lower_case_pattern(tokenizer) -> str | None:
+    """The word pattern of a tokenizer that lower-cases text, splits it by a pattern and encodes bytes; None for others."""
+    spec = json.loads(tokenizer.to_str())
+    normal = (spec["normalizer"] or {}).get("normalizers", [])
+    split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    usual = [x["type"] for x in normal] == ["NFC", "Replace", "Lowercase"] and [x["type"] for x in split] == ["Split", "ByteLevel"]
+    return split[0]["pattern"]["Regex"] if usual and split[0]["invert"] else None
+
+
+def _gather(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that ``index`` names, end to end."""
+    length = lengths[index]
+    shift = begins[index] - np.cumsum(length) + length
+    return values[np.repeat(shift, length) + np.arange(length.sum())]
+
+
 class WordIds:
     """Token ids of words separated by white space, for tokenizers that drop white space."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
+        pattern = _lower_case_pattern(self.tokenizer)
+        special = "|".join(regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.find = regex.compile(f"{pattern}| ").findall if pattern else None
+        # Latin letters, on which all versions of Unicode agree, and neither special tokens nor further white space
+        self.plain = regex.compile(rf"(?!.*(?:{special or '(?!)'}))[!-~\u00a1-\u024f]+").fullmatch
         self.clear()
 
     def clear(self) -> None:
@@ -124,12 +156,26 @@ class WordIds:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(0, np.int64)
 
-    def _add(self, words: list[str]) -> None:
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ends = len(self.ids) + np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))
+    def _keep(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         self.place.update(zip(words, range(len(self.ends), len(self.ends) + len(words))))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(lists), np.uint32)))
-        self.ends = np.concatenate((self.ends, ends))
+        self.ends = np.concatenate((self.ends, len(self.ids) + np.cumsum(lengths)))
+        self.ids = np.concatenate((self.ids, ids))
+
+    def _add(self, words: list[str]) -> None:
+        """Split all plain words in one call and give each different piece to the model once; others take the tokenizer's own way."""
+        plain = [w for w in words if self.plain(w)] if self.find else []
+        if plain:
+            pieces = pa.array(self.find(" ".join(plain).lower())).dictionary_encode()
+            tokenize = self.tokenizer.model.tokenize
+            lists = [[] if p == " " else [t.id for t in tokenize(p if p.isascii() else p.encode().decode("latin-1").translate(BYTE_CHARACTERS))] for p in pieces.dictionary.to_pylist()]
+            index = pieces.indices.to_numpy()
+            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+            word = np.cumsum(index == pieces.dictionary.index(" ").as_py())
+            self._keep(plain, _gather(np.fromiter(chain.from_iterable(lists), np.uint32), np.cumsum(sizes) - sizes, sizes, index), np.bincount(word, sizes[index], len(plain)).astype(np.int64))
+        kept = self.place
+        others = [w for w in words if w not in kept]
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self._keep(others, np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64, len(lists)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids begin (one more entry than texts)."""
@@ -144,10 +190,9 @@ class WordIds:
         at = np.array([self.place[w] for w in unique], np.int64)
         begins = np.where(at > 0, self.ends[at - 1], 0)
         index = flat.indices.to_numpy(zero_copy_only=False)
-        start, length = begins[index], (self.ends[at] - begins)[index]
-        ends = np.cumsum(length)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(start - ends + length, length) + np.arange(total)]
+        length = self.ends[at] - begins
+        ids = _gather(self.ids, begins, length, index)
+        ends = np.cumsum(length[index])
         offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
         return ids, np.concatenate(([0], ends))[offsets]
 

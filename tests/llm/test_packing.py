@@ -4,10 +4,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mktlens.llm.packing import pack, plan_sequences
-from mktlens.llm.tokens import load_tokenizer, tokenizer_path
+from mktlens.llm.tokens import load_tokenizer, tokenizer_path, word_ids
 
 
 @pytest.mark.parametrize("seed", range(6))
@@ -44,3 +45,13 @@ def test_pieces_hold_every_id(spark):
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 2048
     assert pack(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []
+
+
+def test_word_ids_equal_the_tokenizer_on_odd_words():
+    path, rng = tokenizer_path("word_bpe_49k.json"), random.Random(3)
+    pool = ["\u0130stanbul", "\u00e9a", "e\u0301a", "\u0301x", "a\u00a0b", "\u2003", "x\x1cy", "<|endoftext|>z", "Don't", "\u0391\u03a3", "\ufb01", "\x00", "a\u00adb", "3\u00bd", "\u65e5\u672c", "\U0001f44f\U0001f3fd", "a\x85b", "!?..", "\u00d1and\u00fa"]
+    texts = [" ".join(rng.choice(pool) for _ in range(rng.randrange(9))) for _ in range(2000)] + [None]
+    for part in (texts[:5], texts):
+        ids, bounds = word_ids(path).encode(pa.array(part))
+        for text, a, z in zip(part, bounds, bounds[1:]):
+            assert ids[a:z].tolist() == load_tokenizer(path).encode(text or "", add_special_tokens=False).ids
