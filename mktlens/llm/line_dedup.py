@@ -1,11 +1,10 @@
 """Removes runs of lines that already occurred earlier in the corpus.
 
-A run is ``run`` or more consecutive lines of at least ``least_chars``
-characters; lines without a word are passed over. Every ``run`` lines have a
-fingerprint, their smallest line hash. Equal runs have equal fingerprints, so
-only places whose fingerprint occurs elsewhere go on. There the match is
-extended both ways to every run around the fingerprint. Each run's first
-occurrence, by document id and line, stays, and the later ones are deleted.
+A run is any number of consecutive lines, one or more, with ``least_chars``
+characters together; lines without a word are passed over. Only the shortest such
+runs are compared: the one that begins at each line and the one that ends at each
+line. A longer repeated run consists of them, so it goes as a whole. Each run's
+first occurrence, by document id and line, stays, and the later ones are deleted.
 """
 
 from __future__ import annotations
@@ -18,27 +17,28 @@ from mktlens.llm.native import lines, once, trimmed
 from mktlens.session import ensure_checkpoint_dir
 
 
-def _runs(text: Column, run: int, least_chars: int) -> Column:
-    """Each run of ``run`` lines: its line numbers, hash and fingerprint, and the fingerprint's line."""
+def _runs(text: Column, least_chars: int) -> Column:
+    """The shortest runs from and up to each line: numbers of the first and last line, and hash."""
     numbered = F.transform(lines(text), lambda x, i: F.struct(i.alias("i"), trimmed(x).alias("x")))
-    told = F.transform(F.filter(numbered, lambda e: F.length(e["x"]) > 0), lambda e: F.struct(F.xxhash64(e["x"]).alias("h"), e["i"].alias("i"), F.length(e["x"]).alias("n")))
+    # from each line's start to the end of the line that holds the last character needed
+    pattern = F.lit(f"(?dm)^(?=([^\\n]{{{least_chars},}}+|(?:\\n?+[^\\n]){{{least_chars}}}+[^\\n]*+))[^\\n]*+")
+    shortest = lambda joined: F.regexp_extract_all(joined, pattern, F.lit(1))
+    chars = lambda x: F.length(F.replace(x, F.lit("\n"), F.lit("")))
+    breaks = lambda x: F.length(x) - chars(x)
+    run = lambda own, a, z, x: F.struct(own[a]["i"].alias("first_line"), own[z]["i"].alias("last_line"), F.xxhash64(x).alias("run_hash"))
 
-    def of(own: Column, k: Column) -> Column:
-        part = [own[k + j] for j in range(run)]
-        low = F.array_min(F.array(*part))
-        return F.struct(
-            F.array(*(e["i"] for e in part)).alias("places"),
-            F.xxhash64(*(e["h"] for e in part)).alias("run_hash"),
-            low["h"].alias("mark"),
-            low["i"].alias("mark_place"),
-            sum((e["n"] for e in part), F.lit(0)).alias("chars"),
-        )
+    def of(own: Column) -> Column:
+        joined, last = F.array_join(F.transform(own, lambda e: e["x"]), "\n"), F.size(own) - 1
+        onward = F.transform(shortest(joined), lambda x, k: run(own, k, k + breaks(x), x))
+        # read from the end; a run that is long enough without its last line is not among those above
+        more = lambda x: (breaks(x) > 0) & (chars(x) - F.length(F.substring_index(x, "\n", 1)) >= least_chars)
+        back = F.transform(shortest(F.reverse(joined)), lambda x, k: F.when(more(x), run(own, last - k - breaks(x), last - k, F.reverse(x))))
+        return F.concat(onward, F.filter(back, lambda r: r.isNotNull()))
 
-    every = once(told, lambda own: F.when(F.size(own) >= run, F.transform(F.sequence(F.lit(0), F.size(own) - run), lambda k: of(own, k))))
-    return F.filter(every, lambda r: r["chars"] >= least_chars)
+    return once(F.filter(numbered, lambda e: F.length(e["x"]) > 0), of)
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 2, least_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = 50) -> DataFrame:
     """``docs`` with later repeated runs deleted from the text, and a column lines_removed.
 
     Null texts stay null, and texts keep their other lines as they are. Rows with
@@ -46,17 +46,19 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sorts before all others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_hash"), F.explode(_runs(F.col(text_col), run, least_chars)).alias("r")).select("row_id", "row_hash", "r.*")
-    marks = rows.groupBy("mark").agg(F.min("row_hash").alias("a"), F.max("row_hash").alias("b"), F.min("mark_place").alias("c"), F.max("mark_place").alias("d"), F.min("row_id").alias("e"), F.max("row_id").alias("f"))
-    shared = marks.where("a <> b OR c <> d OR e <> f OR e IS NULL").select(F.col("mark").alias("shared"))
-    found = rows.join(shared, F.col("mark") == F.col("shared"), "left_semi").select("row_id", "row_hash", "run_hash", "places").checkpoint()
-    place = F.struct("row_id", "row_hash", "places")
-    first = found.groupBy(F.col("run_hash").alias("of")).agg(F.min(place).alias("first"))
+    rows = docs.select(F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_hash"), F.explode(_runs(F.col(text_col), least_chars)).alias("r")).select("row_id", "row_hash", "r.*")
+    shared = rows.groupBy(F.col("run_hash").alias("shared")).count().where("count > 1").select("shared").checkpoint()
+    found = rows.join(small_side(shared), F.col("run_hash") == F.col("shared"), "left_semi").checkpoint()
+    place = F.struct("row_id", "row_hash", "first_line")
+    first = found.groupBy(F.col("run_hash").alias("of")).agg(F.min(place).alias("first")).checkpoint()
+    # runs sorted by their first lines are sorted by their last ones too, so each adds the lines before the next
+    own_lines = lambda s: F.transform(s, lambda r, k: F.sequence(r["first_line"], F.least(r["last_line"], F.greatest(r["first_line"], F.coalesce(F.get(s, k + 1)["first_line"] - 1, r["last_line"])))))
     later = (
-        found.join(first, F.col("run_hash") == F.col("of"))
+        found.join(small_side(first, 128), F.col("run_hash") == F.col("of"))
         .where(~place.eqNullSafe(F.col("first")))
         .groupBy(F.col("row_id").alias("in_id"), F.col("row_hash").alias("in_hash"))
-        .agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("gone"))
+        .agg(F.sort_array(F.collect_set(F.struct("first_line", "last_line"))).alias("runs"))
+        .select("in_id", "in_hash", F.array_distinct(F.flatten(once(F.col("runs"), own_lines))).alias("gone"))
         .checkpoint()
     )
     joined = docs.select(F.struct(*docs.columns).alias("doc")).join(
@@ -64,11 +66,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         same_document(f"doc.{id_col}", f"doc.{text_col}", "in_id", "in_hash"),
         "left",
     )
-    # a line goes if the deleted place with its number sorts right before it
+    # a line with a word goes if the deleted place with its number sorts right before it
     text = F.col(f"doc.{text_col}")
     kept = F.transform(lines(text), lambda x, i: F.struct(i.alias("i"), F.lit(1).alias("kind"), x.alias("x")))
     gone = F.transform("gone", lambda i: F.struct(i.alias("i"), F.lit(0).alias("kind"), F.lit("").alias("x")))
-    left = once(F.sort_array(F.concat(gone, kept)), lambda s: F.filter(s, lambda e, k: (e["kind"] == 1) & ~F.coalesce((F.get(s, k - 1)["kind"] == 0) & (F.get(s, k - 1)["i"] == e["i"]), F.lit(False))))
-    new = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(F.transform(left, lambda e: e["x"]), "\n"))
+    goes = lambda s, e, k: F.coalesce((F.get(s, k - 1)["kind"] == 0) & (F.get(s, k - 1)["i"] == e["i"]), F.lit(False)) & (F.length(trimmed(e["x"])) > 0)
+    left = once(F.sort_array(F.concat(gone, kept)), lambda s: F.filter(s, lambda e, k: (e["kind"] == 1) & ~goes(s, e, k)))
+    edited = once(left, lambda own: F.struct(F.array_join(F.transform(own, lambda e: e["x"]), "\n").alias("text"), (F.size(lines(text)) - F.size(own)).alias("removed")))
+    joined = joined.select("doc", F.when(F.col("gone").isNotNull(), edited).alias("edited"))
+    new = F.when(F.col("edited").isNull(), text).otherwise(F.col("edited.text"))
     own = [(new if c == text_col else F.col(f"doc.{c}")).alias(c) for c in docs.columns if c != "lines_removed"]
-    return joined.select(*own, F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("lines_removed"))
+    return joined.select(*own, F.coalesce("edited.removed", F.lit(0)).cast("long").alias("lines_removed"))

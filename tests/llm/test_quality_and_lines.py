@@ -42,31 +42,42 @@ def test_limits_follow_each_source(spark):
     assert not got.pop(1000) and all(got.values())
 
 
-def lines_by_hand(rows, run, least):
+def lines_by_hand(rows, least):
+    """Compares all runs of lines, whatever their number."""
     first, gone = {}, {}
     key = lambda r: (r[0] is not None, r[0] or 0)
     for doc, text in sorted({r[:2] for r in rows if r[1]}, key=key):
         own = [(i, x.strip(" \t\n\x0b\x0c\r")) for i, x in enumerate(text.split("\n")) if WORD.search(x)]
-        for k in range(len(own) - run + 1):
-            part = own[k : k + run]
-            if sum(len(x) for _, x in part) >= least and first.setdefault(tuple(x for _, x in part), (doc, text, k)) != (doc, text, k):
-                gone.setdefault((doc, text), set()).update(i for i, _ in part)
+        for k in range(len(own)):
+            for end in range(k + 1, len(own) + 1):
+                part = own[k:end]
+                if sum(len(x) for _, x in part) >= least and first.setdefault(tuple(x for _, x in part), (doc, text, k)) != (doc, text, k):
+                    gone.setdefault((doc, text), set()).update(i for i, _ in part)
     out = []
     for doc, text, *_ in rows:
         lost = gone.get((doc, text), set())
         out.append((doc, text and "\n".join(x for i, x in enumerate(text.split("\n")) if i not in lost), len(lost)))
-    return sorted(out, key=str)
+    return out
 
 
 def test_lines_same_as_comparing_all_runs(spark):
     rng = random.Random(6)
-    pool = [f"line {i} " + "word " * (i % 9) for i in range(40)] + ["", "  ", "x"]
+    pool = [f"line {i} " + "wörd " * (i % 9) for i in range(40)] + ["", "  ", "x", "y\rz", "😀", "-" * 30]
     rows = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(25))), "en", "s", 0) for i in range(80)]
-    rows += [(None, rows[3][1], "en", "s", 0), (500, None, None, None, None), rows[9], rows[9], (501, "same line here\n" * 4000, "", "", 0)]
-    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    for run in (2, 3):
-        got = remove_repeated_lines(docs, run=run, least_chars=20)
+    rows += [(None, rows[3][1], "en", "s", 0), (500, None, None, None, None), rows[9], rows[9]]
+    many = (501, "same line here\n" * 4000, "", "", 0)
+    docs = spark.createDataFrame([*rows, many], SCHEMA).repartition(3)
+    for least in (20, 45, 90):
+        got = remove_repeated_lines(docs, least_chars=least)
         assert got.columns == [*docs.columns, "lines_removed"]
-        assert sorted(map(tuple, got.select("doc_id", "text", "lines_removed").collect()), key=str) == lines_by_hand(rows, run, 20)
+        want = [*lines_by_hand(rows, least), (501, "same line here\n", 3999)]
+        assert sorted(map(tuple, got.select("doc_id", "text", "lines_removed").collect()), key=str) == sorted(want, key=str)
     assert remove_repeated_lines(docs.where("false")).collect() == []
     assert remove_repeated_lines(docs.withColumn("lines_removed", F.lit("x"))).columns == [*docs.columns, "lines_removed"]
+
+
+def test_one_long_line_is_a_run(spark):
+    long = "a single line that is long enough to count as a run by itself"
+    texts = [f"one\n{long}\ntwo", f"three\n{long}\nfour", long]
+    docs = spark.createDataFrame([(i, x, "en", "s", 0) for i, x in enumerate(texts)], SCHEMA)
+    assert [r.text for r in remove_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], "three\nfour", ""]
