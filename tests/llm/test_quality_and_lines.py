@@ -81,3 +81,12 @@ def test_one_long_line_is_a_run(spark):
     texts = [f"one\n{long}\ntwo", f"three\n{long}\nfour", long]
     docs = spark.createDataFrame([(i, x, "en", "s", 0) for i, x in enumerate(texts)], SCHEMA)
     assert [r.text for r in remove_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], "three\nfour", ""]
+
+
+def test_many_short_lines_are_a_run(spark):
+    menu = "\n".join(f"item {i}" for i in range(12))
+    texts = [f"five\n{menu}\nsix", f"seven\n{menu}\neight", "item 1\nitem 2"]
+    docs = spark.createDataFrame([(i, x, "en", "s", 0) for i, x in enumerate(texts)], SCHEMA)
+    assert [r.text for r in remove_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], "seven\neight", texts[2]]
+    verse = spark.createDataFrame([(i, "ab\n" * 9000, "en", "s", 0) for i in range(2)], SCHEMA)
+    assert {r.lines_removed for r in remove_repeated_lines(verse, least_chars=8000).collect()} == {8999, 9000}
