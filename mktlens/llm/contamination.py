@@ -7,7 +7,8 @@ scores 1. Every text is cut into
 overlapping passages, and each passage is a query: block-max WAND returns all
 items with a score of ``threshold`` or more. An item counts as leaked if the text
 then holds ``overlap`` of the shingles both of its question and of its answer,
-which is its last sentence.
+which is its last sentence, or if the two stand there one after the other with few
+words changed, added or missing.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from mktlens.session import ensure_checkpoint_dir
 K1, B = 1.2, 0.75
 BLOCK = 32
 SHINGLE = 5
+CHANGED = 2  # words that may differ in a short question or answer, but no more than half of it
 SHORTEST_PASSAGE = 128
 INDEX_BYTES = 16 << 20
 
@@ -48,6 +50,20 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _edits(words: np.ndarray, text: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Fewest changed, added or missing words if ``words`` end at each place of the text.
+
+    ``before`` has what it costs to begin at each place; places lie between the text's words.
+    """
+    place = np.arange(len(before))
+    row = np.minimum.accumulate(before - place) + place
+    for word in words:
+        new = row + 1
+        new[1:] = np.minimum(new[1:], row[:-1] + (text != word))
+        row = np.minimum.accumulate(new - place) + place
+    return row
+
+
 class Index:
     """Postings of each term by item, in blocks that know their largest weight."""
 
@@ -132,6 +148,19 @@ class Index:
         question, answer = found[:cut], found[cut:]
         return tuple(float(x.mean()) if len(x) else float(found.mean()) for x in (question, answer))
 
+    def aligned(self, item: int, text: np.ndarray, overlap: float) -> tuple[float, float] | None:
+        """Shares of the question's and the answer's words that stand in the text in their order, or None if too few do."""
+        words, head = self.texts[item], int(self.heads[item])
+        before, shares = np.zeros(len(text) + 1, np.int64), []
+        for part in (words[:head], words[head:]):
+            most = max(int((1 - overlap) * len(part) + 1e-9), min(CHANGED, len(part) // 2))
+            edits = _edits(part, text, before)
+            if edits.min() > most:
+                return None
+            shares.append(1 - float(edits.min()) / max(1, len(part)))
+            before = np.where(edits <= most, 0, len(text) + len(words))
+        return shares[0], shares[1]
+
 
 def _search(shared, threshold: float, overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +190,11 @@ def _search(shared, threshold: float, overlap: float):
                             rows[doc, item] = max(score, rows.get((doc, item), 0.0))
                 found = []
                 for (doc, item), score in rows.items():
-                    shares = index.overlaps(item, words.hashes[words.bounds[doc] : words.bounds[doc + 1]])
-                    if min(shares) >= overlap:
+                    own = words.hashes[words.bounds[doc] : words.bounds[doc + 1]]
+                    shares = index.overlaps(item, own)
+                    if min(shares) < overlap:
+                        shares = index.aligned(item, own, overlap)
+                    if shares:
                         found.append((doc, index.ids[item], score, *shares))
                 if found:
                     doc, item, *figures = zip(*found)
@@ -178,7 +210,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and benchmark item (item_id, text) that it holds.
 
     Returns ``id_col``, row_hash (of the text), item_id, score, question_overlap and
-    answer_overlap. Items of fewer than two words or without an id, and null texts, match nothing.
+    answer_overlap: shares of shingles, or of words where a copy differs in some. Items of fewer than two words or without an id, and null texts, match nothing.
     A benchmark of more than ``INDEX_BYTES`` is searched in parts of about that size.
     """
     spark = docs.sparkSession

@@ -47,3 +47,23 @@ def test_planted_items_are_found(spark, monkeypatch, size):
     benchmark = spark.createDataFrame([*items, (None, "nobody's item"), (1000, None), (1001, " ")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == want | {(None, 0)}
     assert find_leaks(docs, benchmark.where("false")).collect() == [] == find_leaks(docs.where("false"), benchmark).collect()
+
+
+def test_copies_with_changed_words_are_found(spark):
+    """The copies are made up: one or two words are replaced, dropped or added."""
+    rng = random.Random(3)
+    items = _items(rng)
+    filler = lambda n: [f"f{rng.randrange(3000)}" for _ in range(n)]
+    rows, want = [], set()
+    for i in range(300):
+        item, text = rng.choice(items)
+        words = text.split()
+        for at in sorted(rng.sample(range(len(words)), 1 + i % 2), reverse=True):
+            words[at : at + 1] = rng.choice([["other"], [], [words[at], "more"]])
+        rows.append((i, " ".join([*filler(rng.randrange(300)), *words, *filler(rng.randrange(300))])))
+        want.add((i, item))
+    # the question alone, or with another answer, is no copy
+    rows += [(1000 + i, " ".join([*filler(50), *text.split()[:-6], *filler(50)])) for i, text in items]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
