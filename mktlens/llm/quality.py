@@ -5,7 +5,9 @@ documents go into mergeable quantile sketches per language and source, and a
 document is rejected if a measure lies far beyond what is usual in its group: above
 the ``UPPER`` quantile by more than ``SPREAD`` times that quantile's distance from
 the median, and by more than the rule's tolerance. Groups of under ``SMALL_GROUP``
-documents use the merged sketches of their language, or of the whole corpus.
+documents use the merged sketches of their language, or of the whole corpus. If a
+group's median is usual in its language or the corpus but its ``UPPER`` quantile lies
+far beyond, over a quarter of the group is bad, and the wider limit holds.
 """
 
 from __future__ import annotations
@@ -78,9 +80,18 @@ def quality_limits(measured: DataFrame, lang_col: str = "lang", source_col: str
     widest = merged().select(F.struct("n", *RULES).alias("all"))
     tables = groups.select("of_lang", "of_source", F.struct("n", *RULES).alias("own")).join(wider, F.col("of_lang").eqNullSafe(F.col("in_lang"))).crossJoin(F.broadcast(widest))
     chosen = F.when(F.col("own.n") >= SMALL_GROUP, F.col("own")).when(F.col("wide.n") >= SMALL_GROUP, F.col("wide")).otherwise(F.col("all"))
-    at = lambda rule, rank: F.kll_sketch_get_quantile_double(F.col(f"sketches.{rule}"), F.lit(rank))
-    limit = lambda rule: at(rule, UPPER) + F.greatest(SPREAD * (at(rule, UPPER) - at(rule, 0.5)), F.lit(RULES[rule][2]))
-    return tables.select("of_lang", "of_source", chosen.alias("sketches")).select("of_lang", "of_source", F.struct(*(limit(rule).alias(rule) for rule in RULES)).alias("limits"))
+    at = lambda side, rule, rank: F.kll_sketch_get_quantile_double(F.col(f"{side}.{rule}"), F.lit(rank))
+    excess = lambda side, rule: F.greatest(SPREAD * (at(side, rule, UPPER) - at(side, rule, 0.5)), F.lit(RULES[rule][2]))
+    limit = lambda side, rule: at(side, rule, UPPER) + excess(side, rule)
+
+    def wider_limit(side: str, rule: str) -> Column:
+        """The limit by a wider table if the group's upper quantile is itself beyond it, else null."""
+        usual, middle = limit(side, rule), at("sketches", rule, 0.5)
+        bound = usual + F.greatest(middle - at(side, rule, 0.5), F.lit(0.0))
+        return F.when((F.col(f"{side}.n") >= SMALL_GROUP) & (middle <= usual) & (at("sketches", rule, UPPER) > bound), bound)
+
+    bounded = lambda rule: F.least(limit("sketches", rule), wider_limit("wide", rule), wider_limit("all", rule))
+    return tables.withColumn("sketches", chosen).select("of_lang", "of_source", F.struct(*(bounded(rule).alias(rule) for rule in RULES)).alias("limits"))
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:

@@ -42,6 +42,15 @@ def test_limits_follow_each_source(spark):
     assert not got.pop(1000) and all(got.values())
 
 
+def test_a_source_with_much_junk_keeps_its_limits(spark):
+    """Over a third of two sources, one of them alone in its language, is full of symbols."""
+    body = lambda i, extra: " ".join(f"w{i}x{k}{extra}" for k in range(100))
+    junk = lambda i: i >= 1000 and i % 20 < 7
+    rows = [(i, body(i, "||||" if junk(i) else ""), "de" if i >= 1300 else "en", f"s{max(0, i - 700) // 300}", 0) for i in range(1600)]
+    got = {r.doc_id: r.kept for r in rate_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: not junk(i) for i in range(1600)}
+
+
 def lines_by_hand(rows, least):
     """Compares all runs of lines, whatever their number."""
     first, gone = {}, {}
