@@ -11,6 +11,8 @@ the stored per-day rates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -301,6 +303,43 @@ def budget_reallocation(rows: DataFrame, sources=("Engagement", "Brand Awareness
     )
 
 
+def campaign_profit(campaigns: DataFrame, posts: DataFrame, content: DataFrame, delivery: DataFrame, influencers: DataFrame, orders: DataFrame) -> DataFrame:
+    """What every campaign cost and earned over its posts, advertising, creator fees and orders.
+
+    Each table's rows are brought to the same columns and stacked, and one
+    aggregation per campaign sums them. No fact row is joined to another table's,
+    so none counts twice, and a campaign with very many orders is summed in every
+    task before the shuffle. ``content`` holds the current engagement of posts.
+    """
+    money = "decimal(28,2)"
+    totals = {"Posts": "bigint", "Reach": "bigint", "Engagements": "bigint", "AdSpend": money, "CreatorFees": money,
+              "Orders": "bigint", "OrderRevenue": money, "OrderMargin": money}
+    one = F.lit(1)
+    stacked = [
+        campaigns.select("CampaignID", F.struct("Platform", "Objective").alias("Campaign")),
+        posts.select("CampaignID", one.alias("Posts"), "Reach"),
+        content.select("CampaignID", F.col("TotalEngagement").alias("Engagements")),
+        delivery.select("CampaignID", F.col("Spend").alias("AdSpend")),
+        influencers.select("CampaignID", F.col("Fee").alias("CreatorFees")),
+        orders.select("CampaignID", one.alias("Orders"), F.col("Revenue").alias("OrderRevenue"), F.col("Margin").alias("OrderMargin")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stacked)
+    summed = (
+        rows.where(F.col("CampaignID").isNotNull())
+        .groupBy("CampaignID")
+        .agg(F.max("Campaign").alias("Campaign"), *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in totals.items()])
+        .where(F.col("Campaign").isNotNull())
+    )
+    cost = F.col("AdSpend") + F.col("CreatorFees")
+    return summed.select(
+        "CampaignID",
+        "Campaign.*",
+        *totals,
+        (F.col("OrderMargin") - cost).cast(money).alias("Profit"),
+        round_div(units("OrderRevenue", 2), units(cost, 2), 2).alias("ReturnOnCost"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same reports in plain SQL over the raw tables.
 
@@ -422,3 +461,23 @@ SELECT Status, count(*) AS TotalCampaigns, CAST(sum(Budget) AS DOUBLE) AS TotalB
        {S.rdiv('sum(roas_units)', 'sum(days) * 10000', 2)} AS AvgROAS
 FROM per GROUP BY Status
 """
+
+CAMPAIGN_PROFIT_SQL = S.with_ctes(*S.CONTENT_CTES, S.PERF_CTE, S.ORDERS_CTE) + """,
+p AS (SELECT CampaignID, count(*) AS Posts, sum(Reach) AS Reach FROM posts_c GROUP BY CampaignID),
+e AS (SELECT CampaignID, sum(TotalEngagement) AS Engagements FROM content GROUP BY CampaignID),
+d AS (SELECT CampaignID, sum(Spend) AS AdSpend FROM perf_c GROUP BY CampaignID),
+i AS (SELECT CampaignID, sum(Fee) AS CreatorFees FROM influencers GROUP BY CampaignID),
+o AS (SELECT CampaignID, count(*) AS Orders, sum(Revenue) AS OrderRevenue, sum(Margin) AS OrderMargin FROM orders_c GROUP BY CampaignID),
+t AS (
+  SELECT c.CampaignID, c.Platform, c.Objective,
+         CAST(coalesce(Posts, 0) AS BIGINT) AS Posts, CAST(coalesce(Reach, 0) AS BIGINT) AS Reach, CAST(coalesce(Engagements, 0) AS BIGINT) AS Engagements,
+         CAST(coalesce(AdSpend, 0) AS DECIMAL(28,2)) AS AdSpend, CAST(coalesce(CreatorFees, 0) AS DECIMAL(28,2)) AS CreatorFees,
+         CAST(coalesce(Orders, 0) AS BIGINT) AS Orders, CAST(coalesce(OrderRevenue, 0) AS DECIMAL(28,2)) AS OrderRevenue,
+         CAST(coalesce(OrderMargin, 0) AS DECIMAL(28,2)) AS OrderMargin
+  FROM campaigns c LEFT JOIN p USING (CampaignID) LEFT JOIN e USING (CampaignID) LEFT JOIN d USING (CampaignID)
+       LEFT JOIN i USING (CampaignID) LEFT JOIN o USING (CampaignID)
+)
+SELECT *, CAST(OrderMargin - AdSpend - CreatorFees AS DECIMAL(28,2)) AS Profit,
+       """ + S.rdiv(S.units("OrderRevenue", 2), S.units("AdSpend + CreatorFees", 2), 2) + """ AS ReturnOnCost
+FROM t
+"""

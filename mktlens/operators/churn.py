@@ -81,30 +81,76 @@ def class_balance(labels: DataFrame) -> DataFrame:
     )
 
 
-def encode_categories(customers: DataFrame, labels: DataFrame, cols=ENCODED) -> DataFrame:
-    """Zero-based codes of each column's distinct non-null values among modelled customers, in code-point order.
+def modelled_buyers(customers: DataFrame, features: DataFrame) -> DataFrame:
+    """Buyers present in ``customers``, with their order history and the profile columns the model uses."""
+    return features.join(customers.select("CustomerID", "Age", *ENCODED), "CustomerID", "inner")
+
+
+def category_lists(buyers: DataFrame, cols=ENCODED) -> DataFrame:
+    """One row with the distinct non-null values of each column, in code-point order.
 
-    The code tables hold one row per distinct category value; ranking them is
-    a window over that small set, and the codes are joined back by value.
+    One aggregation collects the lists of all columns. They are columns of a few
+    fixed values, so the row stays small.
     """
+    return buyers.agg(*[F.array_sort(F.collect_set(c)).alias(f"{c}_values") for c in cols])
+
+
+def category_codes(buyers: DataFrame, lists: DataFrame, cols=ENCODED) -> DataFrame:
+    """``buyers`` with ``<column>_enc``, each value's zero-based place in its list (NULL if it is not there)."""
+    place = {f"{c}_enc": F.nullif(F.array_position(f"{c}_values", F.col(c)), F.lit(0)) - 1 for c in cols}
+    return buyers.crossJoin(F.broadcast(lists)).select(*buyers.columns, *[p.cast("long").alias(c) for c, p in place.items()])
+
+
+def encode_categories(customers: DataFrame, labels: DataFrame, cols=ENCODED) -> DataFrame:
+    """Zero-based codes of each column's distinct non-null values among modelled customers, in code-point order."""
     modelled = customers.join(labels.select("CustomerID"), "CustomerID", "inner").select("CustomerID", *cols)
-    out = modelled.select("CustomerID", *cols)
-    for c in cols:
-        values = modelled.select(c).where(F.col(c).isNotNull()).distinct()
-        codes = values.select(c, (F.row_number().over(Window.orderBy(c)) - 1).cast("long").alias(f"{c}_enc"))
-        out = out.join(codes, c, "left")
-    return out.select("CustomerID", *[f"{c}_enc" for c in cols])
-
-
-def model_frame(customers: DataFrame, features: DataFrame, labels: DataFrame, codes: DataFrame) -> DataFrame:
-    """One row per modelled customer with the feature columns (NULL as 0) and IsChurned."""
-    j = (
-        labels.select("CustomerID", "IsChurned")
-        .join(features, "CustomerID", "inner")
-        .join(customers.select("CustomerID", "Age"), "CustomerID", "inner")
-        .join(codes, "CustomerID", "left")
+    return category_codes(modelled, category_lists(modelled, cols), cols).drop(*cols)
+
+
+def model_frame(coded: DataFrame, *more) -> DataFrame:
+    """Buyers with category codes as CustomerID, IsChurned, the feature columns (NULL as 0) and columns ``more``."""
+    return coded.select(
+        "CustomerID", "IsChurned", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES], *more
+    )
+
+
+def history_at(orders: DataFrame, days) -> DataFrame:
+    """:func:`customer_features` as of each of several ``days``, from the orders up to that day.
+
+    Each row also has AsOf and NextOrderDate, the buyer's first order after that
+    day. Orders are first summed per buyer and period between the days, so a
+    buyer with very many orders becomes a few rows before the periods are
+    combined.
+    """
+    days = sorted(days)
+    ends = F.array(*[as_date(d) for d in days])
+    periods = orders.groupBy("CustomerID", F.size(F.filter(ends, lambda d: d < F.col("OrderDate"))).alias("period")).agg(
+        F.count(F.lit(1)).alias("Orders"),
+        F.sum("Revenue").alias("Revenue"),
+        F.count_if("IsReturn").alias("Returns"),
+        F.min("OrderDate").alias("First"),
+        F.max("OrderDate").alias("Last"),
+    )
+    seen = F.col("period") <= F.col("pos")
+    history = (
+        periods.select("*", F.posexplode(ends).alias("pos", "AsOf"))
+        .groupBy("AsOf", "CustomerID")
+        .agg(
+            F.sum(F.when(seen, F.col("Orders"))).alias("TotalOrders"),
+            F.sum(F.when(seen, F.col("Revenue"))).cast("decimal(28,2)").alias("TotalRevenue"),
+            F.sum(F.when(seen, F.col("Returns"))).alias("TotalReturns"),
+            F.min(F.when(seen, F.col("First"))).alias("FirstOrderDate"),
+            F.max(F.when(seen, F.col("Last"))).alias("LastOrderDate"),
+            F.min(F.when(~seen, F.col("First"))).alias("NextOrderDate"),
+        )
+        .where("TotalOrders > 0")
+    )
+    return history.select(
+        "*",
+        (F.col("TotalRevenue").cast("double") / F.col("TotalOrders")).alias("AvgOrderValue"),
+        F.datediff("AsOf", "LastOrderDate").cast("long").alias("DaysSinceLastOrder"),
+        F.datediff("AsOf", "FirstOrderDate").cast("long").alias("CustomerAge"),
     )
-    return j.select("CustomerID", "IsChurned", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
 def feature_matrix(frame: DataFrame) -> DataFrame:
@@ -179,8 +225,10 @@ def train_churn_model(train: DataFrame, trees: int = 50, depth: int = 4, seed: i
 
 
 def _vectorised(frame: DataFrame) -> DataFrame:
+    # naming both classes keeps two probabilities even where training rows have one class
+    classes = {"ml_attr": {"type": "nominal", "name": "label", "vals": ["0.0", "1.0"]}}
     return frame.withColumn("features", array_to_vector(F.array(*[F.col(c) for c in FEATURES]))).withColumn(
-        "label", F.col("IsChurned").cast("double")
+        "label", F.col("IsChurned").cast("double").alias("label", metadata=classes)
     )
 
 
@@ -336,13 +384,13 @@ def classification_report(pred: DataFrame, label: str = "IsChurned", prediction:
     return m.select(F.explode(F.array(*structs)).alias("x")).select("x.*")
 
 
-def roc_auc(scored: DataFrame, label: str = "IsChurned", score: str = "ChurnProbability", buckets: int = 1024) -> DataFrame:
+def roc_auc(scored: DataFrame, label: str = "IsChurned", score: str = "ChurnProbability", buckets: int = 1024, places: int | None = 3) -> DataFrame:
     """Exact area under the ROC curve: P(churned score > active score) with ties counted as 1/2.
 
     Scores are counted per distinct value; the count of active rows below each
     value comes from a running sum computed per score slice (scores are
     probabilities in [0, 1]) plus the totals of the lower slices, so no single
-    task sees every distinct score. Rounded to 3 places; NULL if a class is empty.
+    task sees every distinct score. Rounded to ``places`` (None: not at all); NULL if a class is empty.
     """
     s = F.col(score).cast("double")
     per = scored.groupBy(s.alias("s")).agg(
@@ -360,9 +408,9 @@ def roc_auc(scored: DataFrame, label: str = "IsChurned", score: str = "ChurnProb
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    return agg.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), round_div(F.col("twice"), F.col("P").cast("decimal(38,0)") * F.col("N") * 2, 3)).alias("AUC")
-    )
+    pairs = F.col("P").cast("decimal(38,0)") * F.col("N") * 2
+    area = F.try_divide(F.col("twice").cast("double"), pairs.cast("double")) if places is None else round_div(F.col("twice"), pairs, places)
+    return agg.select(F.when((F.col("P") > 0) & (F.col("N") > 0), area).alias("AUC"))
 
 
 def feature_importance(model: PipelineModel, names=FEATURES):

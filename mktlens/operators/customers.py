@@ -383,6 +383,59 @@ def customer_kpis(customers: DataFrame, orders: DataFrame, convert: float = 0.1)
     )
 
 
+def second_order_paths(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """What buyers order second, and how soon, by the category of their first order.
+
+    Only each buyer's first two orders matter. The rank limit lets Spark drop all
+    others inside every task, before the shuffle, so a buyer with very many
+    orders sends two rows per task. Equal ranks are copies of one order.
+    """
+    order = Window.partitionBy("CustomerID").orderBy("OrderDate", "OrderID")
+    early = (
+        purchases.select("CustomerID", "OrderID", "OrderDate", "ProductID")
+        .withColumn("nth", F.dense_rank().over(order))
+        .where("nth <= 2")
+        .join(products.select("ProductID", "Category"), "ProductID", "left")
+    )
+    step = F.struct("OrderDate", "Category")
+    buyers = early.groupBy("CustomerID").agg(
+        F.max(F.when(F.col("nth") == 1, step)).alias("first"), F.max(F.when(F.col("nth") == 2, step)).alias("next")
+    )
+    paths = buyers.groupBy(
+        F.col("first.Category").alias("FirstCategory"), F.col("next.Category").alias("NextCategory"), F.col("next").isNotNull().alias("again")
+    ).agg(F.count(F.lit(1)).alias("Customers"), F.sum(F.datediff("next.OrderDate", "first.OrderDate")).alias("days"))
+    starters = F.sum("Customers").over(Window.partitionBy("FirstCategory"))
+    return paths.withColumn("starters", starters).where("again").select(
+        "FirstCategory",
+        "NextCategory",
+        "Customers",
+        pct_of("Customers", "starters", 1).alias("SharePct"),
+        round_div("days", "Customers", 1).alias("AvgDaysToNext"),
+    )
+
+
+def revenue_restatement(purchases: DataFrame) -> DataFrame:
+    """How complete each month's revenue was, month by month, as its late orders arrived.
+
+    MonthsLate counts calendar months from an order's month to the UTC month in
+    which it was loaded.
+    """
+    loaded = F.date_from_unix_date(F.floor(F.unix_micros("LoadedAt") / F.lit(86_400_000_000)).cast("int"))
+    late = (F.year(loaded) - F.year("OrderDate")) * 12 + F.month(loaded) - F.month("OrderDate")
+    per = (
+        purchases.select("OrderID", "OrderDate", "Quantity", "UnitPrice", "LoadedAt")
+        .distinct()
+        .groupBy(F.date_format("OrderDate", "yyyy-MM").alias("OrderMonth"), late.cast("long").alias("MonthsLate"))
+        .agg(F.count(F.lit(1)).alias("Orders"), F.sum(F.col("Quantity") * F.col("UnitPrice")).cast("decimal(28,2)").alias("Revenue"))
+    )
+    # a few rows per month by now
+    month = Window.partitionBy("OrderMonth")
+    arrived = month.orderBy("MonthsLate").rowsBetween(Window.unboundedPreceding, 0)
+    return per.select(
+        "*", F.sum("Revenue").over(arrived).cast("decimal(28,2)").alias("RevenueToDate"), F.sum("Revenue").over(month).alias("whole")
+    ).withColumn("CompletePct", pct_of(units("RevenueToDate", 2), units("whole", 2), 1)).drop("whole")
+
+
 # ---------------------------------------------------------------------------
 # The same reports in plain SQL over the raw tables.
 
@@ -559,3 +612,34 @@ SELECT CAST(year(OrderDate) AS BIGINT) AS Year, CAST(month(OrderDate) AS BIGINT)
        CAST(sum(Revenue) AS DECIMAL(28,2)) AS Revenue, CAST(sum(Revenue) AS DOUBLE) / count(*) AS AOV
 FROM orders_c GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+SECOND_ORDER_PATHS_SQL = S.with_ctes(S.ORDERS_CTE) + """,
+r AS (
+  SELECT o.CustomerID, o.OrderDate, p.Category, row_number() OVER (PARTITION BY o.CustomerID ORDER BY o.OrderDate, o.OrderID) AS n
+  FROM orders_c o LEFT JOIN products p ON o.ProductID = p.ProductID
+),
+b AS (
+  SELECT a.CustomerID, a.Category AS FirstCategory, z.Category AS NextCategory, z.CustomerID IS NOT NULL AS again, z.OrderDate - a.OrderDate AS days
+  FROM (SELECT * FROM r WHERE n = 1) a LEFT JOIN (SELECT * FROM r WHERE n = 2) z ON a.CustomerID = z.CustomerID
+),
+s AS (SELECT FirstCategory, count(*) AS starters FROM b GROUP BY FirstCategory)
+SELECT b.FirstCategory, b.NextCategory, count(*) AS Customers, """ + S.pct("count(*)", "any_value(s.starters)", 1) + """ AS SharePct,
+       """ + S.rdiv("sum(b.days)", "count(*)", 1) + """ AS AvgDaysToNext
+FROM b JOIN s ON b.FirstCategory IS NOT DISTINCT FROM s.FirstCategory
+WHERE b.again GROUP BY b.FirstCategory, b.NextCategory
+"""
+
+REVENUE_RESTATEMENT_SQL = """
+WITH o AS (SELECT DISTINCT OrderID, OrderDate, Quantity * UnitPrice AS Revenue, LoadedAt AT TIME ZONE 'UTC' AS Loaded FROM purchases),
+m AS (
+  SELECT strftime(OrderDate, '%Y-%m') AS OrderMonth,
+         CAST((year(Loaded) - year(OrderDate)) * 12 + month(Loaded) - month(OrderDate) AS BIGINT) AS MonthsLate,
+         count(*) AS Orders, CAST(sum(Revenue) AS DECIMAL(28,2)) AS Revenue
+  FROM o GROUP BY 1, 2
+),
+t AS (
+  SELECT *, CAST(sum(Revenue) OVER (PARTITION BY OrderMonth ORDER BY MonthsLate) AS DECIMAL(28,2)) AS RevenueToDate,
+         sum(Revenue) OVER (PARTITION BY OrderMonth) AS whole FROM m
+)
+SELECT OrderMonth, MonthsLate, Orders, Revenue, RevenueToDate, """ + S.pct(S.units("RevenueToDate", 2), S.units("whole", 2), 1) + """ AS CompletePct FROM t
+"""

@@ -7,9 +7,11 @@ gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from mktlens.functions import sqltext as S
 
@@ -24,6 +26,15 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return counts.unionByName(total)
 
 
+def control_total(name: str, report: DataFrame, key=()) -> DataFrame:
+    """One row: the report's name, its row count, and the sum of all its numbers outside ``key`` (0 if none)."""
+    numbers = [f.name for f in report.schema.fields if isinstance(f.dataType, NumericType) and f.name not in key]
+    sums = [F.coalesce(F.sum(c).cast("double"), F.lit(0.0)) for c in numbers]
+    return report.agg(
+        F.count(F.lit(1)).alias("Rows"), reduce(Column.__add__, sums, F.lit(0.0)).alias("ControlTotal")
+    ).select(F.lit(name).alias("ReportName"), "Rows", "ControlTotal")
+
+
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Null count per (table, column), only where positive; NaN counts as null in float columns.
 
@@ -118,85 +129,51 @@ def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     return wide.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
 
 
-def _count_below(splits, v, lo: int, hi: int):
-    """Number of entries of the sorted array ``splits`` below ``v``, known to lie in [lo, hi].
-
-    Built as a balanced tree of comparisons, so each row costs log2(hi - lo)
-    comparisons in generated code rather than a scan of the array.
-    """
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(splits[mid - 1] < v, _count_below(splits, v, mid, hi)).otherwise(_count_below(splits, v, lo, mid - 1))
-
-
-def exact_percentiles(df: DataFrame, column: str, probs, buckets: int = 256) -> DataFrame:
+def exact_percentiles(df: DataFrame, column: str, probs, buckets: int = 64) -> DataFrame:
     """Exact percentiles with linear interpolation between closest ranks (rank p * (n - 1)).
 
-    Distributed selection: values are first counted per distinct value, then
-    cut into about ``buckets`` ranges of distinct values by an approximate
-    quantile sketch; per-range counts give each needed rank's range, and only
-    those ranges are ordered, one window partition each. A value held by many
-    rows is one counted row, so a hot value cannot make a range large.
+    Two counts. The first counts values per range, with ``buckets`` ranges for
+    each doubling of the value, which shows the range that holds each rank. The
+    second counts the single values inside those ranges only. One task orders
+    the distinct values of a range: for money, the cents within about one per cent.
 
-    Returns one row with columns ``p0``, ``p1``... in the order of ``probs``.
+    Returns one row with columns ``p0``, ``p1``... in the order of ``probs``,
+    NULL if there are no values.
     """
-    probs = [float(p) for p in probs]
-    vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    splits = counts.agg(F.percentile_approx("v", cuts, 10000).alias("splits"))
-    # one row of at most ``buckets`` cut points: a bounded broadcast
-    # partitioned by slice once: the per-slice counts and the per-slice ranking
-    # both need this layout, so they share one shuffle
-    bucketed = (
-        counts.crossJoin(F.broadcast(splits))
-        .select("v", "c", _count_below(F.col("splits"), F.col("v"), 0, buckets - 1).alias("b"))
-        .repartition("b")
-    )
-    per_bucket = bucketed.groupBy("b").agg(F.sum("c").alias("bc"))
-    offsets = per_bucket.select(
-        "b",
-        "bc",
-        F.coalesce(F.sum("bc").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-    )
-    n = per_bucket.agg(F.sum("bc").alias("n"))
-    wanted = n.select(
-        "n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(p).alias("p")) for i, p in enumerate(probs)])).alias("w"),
-    ).select("n", "w.i", "w.p", (F.col("w.p") * (F.col("n") - 1)).alias("pos"))
-    ranks = wanted.select("i", "pos", F.floor("pos").cast("long").alias("rank"), F.lit("lo").alias("side")).unionByName(
-        wanted.select("i", "pos", F.ceil("pos").cast("long").alias("rank"), F.lit("hi").alias("side"))
+    v = F.col("v")
+    band = F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * buckets)
+    vals = df.select(F.col(column).cast("double").alias("v")).where(v.isNotNull()).withColumn("band", band)
+    ranks = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            ranks.append(F.struct(F.lit(f"{side}{i}").alias("end"), rank.alias("rank"), (pos - F.floor(pos)).alias("part")))
+    everything = Window.partitionBy(F.lit(0))
+    lower = everything.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    located = (
+        vals.groupBy("band").agg(F.count(F.lit(1)).alias("c"))
+        # a few thousand ranges at most from here on
+        .select("band", "c", F.coalesce(F.sum("c").over(lower), F.lit(0)).alias("below"), F.sum("c").over(everything).alias("n"))
+        .select("band", "below", F.filter(F.array(*ranks), lambda r: (r.rank >= F.col("below")) & (r.rank < F.col("below") + F.col("c"))).alias("wanted"))
+        .where(F.size("wanted") > 0)
     )
-    located = ranks.join(
-        F.broadcast(offsets), (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("bc"))
-    ).select("i", "pos", "rank", "side", "b", "before")
-    needed = located.select("b").distinct()
-    in_needed = bucketed.join(F.broadcast(needed), "b")
-    w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = in_needed.withColumn("end", F.sum("c").over(w)).withColumn("start", F.col("end") - F.col("c"))
-    picked = located.alias("l").join(
-        cum.alias("r"),
-        (F.col("l.b") == F.col("r.b"))
-        & (F.col("l.rank") - F.col("l.before") >= F.col("r.start"))
-        & (F.col("l.rank") - F.col("l.before") < F.col("r.end")),
-    ).select("l.i", "l.pos", "l.side", "r.v")
-    parts = []
-    for i in range(len(probs)):
-        mine = F.col("i") == i
-        parts += [
-            F.max(F.when(mine & (F.col("side") == "lo"), F.col("v"))).alias(f"lo{i}"),
-            F.max(F.when(mine & (F.col("side") == "hi"), F.col("v"))).alias(f"hi{i}"),
-            F.max(F.when(mine, F.col("pos"))).alias(f"pos{i}"),
-        ]
-    ends = picked.agg(*parts)
-    return ends.select(
-        *[
-            (F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * (F.col(f"pos{i}") - F.floor(f"pos{i}"))).alias(f"p{i}")
-            for i in range(len(probs))
-        ]
+    up_to = Window.partitionBy("band").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        vals.join(F.broadcast(located), "band")
+        .groupBy("band", "v")
+        .agg(F.count(F.lit(1)).alias("c"), F.first("below").alias("below"), F.first("wanted").alias("wanted"))
+        .withColumn("end", F.col("below") + F.sum("c").over(up_to))
+        .select("v", "c", "end", F.explode("wanted").alias("w"))
+        .where((F.col("w.rank") < F.col("end")) & (F.col("w.rank") >= F.col("end") - F.col("c")))
     )
 
+    def at(end: str, value):
+        return F.max(F.when(F.col("w.end") == end, value))
+
+    return found.agg(*[
+        (at(f"lo{i}", v) + (at(f"hi{i}", v) - at(f"lo{i}", v)) * at(f"lo{i}", F.col("w.part"))).alias(f"p{i}") for i in range(len(probs))
+    ])
+
 
 def revenue_outliers(orders: DataFrame, k: float = 1.5) -> DataFrame:
     """Orders whose Revenue lies strictly outside [Q1 - k*IQR, Q3 + k*IQR] of all order revenue."""
