@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mktlens.llm.contamination import find_leaks
+from mktlens.llm.fill_in_middle import fill_in_middle, restored
 from mktlens.llm.languages import identify_languages, train
 from mktlens.llm.line_dedup import remove_repeated_lines
 from mktlens.llm.near_duplicates import near_duplicates
@@ -14,6 +15,7 @@ from mktlens.llm.quality import rate_documents
 from mktlens.llm.repeated_passages import remove_repeated_passages
 from mktlens.llm.secrets import find_secrets
 from mktlens.llm.tokens import count_tokens, tokenizer_path
+from mktlens.llm.vector_search import nearest
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +66,16 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold an item of the benchmark table."""
     return find_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet")).drop("row_hash")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by inner product."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text rebuilt from it."""
+    made = fill_in_middle(_documents(spark, folder).select("doc_id", "text"))
+    back = restored(F.col("example"), F.col("form"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("example", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))

@@ -25,8 +25,8 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = mix(np.arange(256))
 _LOWER_BYTE = _BYTE.copy()
 _LOWER_BYTE[65:91] = _BYTE[97:123]
@@ -91,7 +91,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(column: pa.Array, lower: bool = False, separators: np.ndarray = _SPACE) -> Words:
+def find_words(column: pa.Array, lower: bool = False, separators: np.ndarray = SPACE) -> Words:
     """The words of each text; with ``lower``, the letters A to Z hash like a to z."""
     data, offsets = text_bytes(column)
     inside = ~separators[data]
