@@ -1,10 +1,13 @@
-"""Removes runs of lines that already occurred earlier in the corpus.
+"""Removes runs of lines that already occurred earlier in the corpus, found by winnowing.
 
 A run is any number of consecutive lines, one or more, with ``least_chars``
-characters together; lines without a word are passed over. Only the shortest such
-runs are compared: the one that begins at each line and the one that ends at each
-line. A longer repeated run consists of them, so it goes as a whole. Each run's
-first occurrence, by document id and line, stays, and the later ones are deleted.
+characters together; lines without a word are passed over. A window is the shortest
+such run that begins, or ends, at a line. Of each window, the line with the smallest
+hash is its fingerprint. Both copies of a repeated run have the same windows and so
+the same fingerprints, and only these are counted over the corpus. Where one occurs
+again, the match is extended to both sides by the windows around it, up to where the
+copies part. Each run's first occurrence, by document id and line, stays, and the
+later ones are deleted.
 """
 
 from __future__ import annotations
@@ -18,14 +21,15 @@ from mktlens.session import ensure_checkpoint_dir
 
 
 def _runs(text: Column, least_chars: int) -> Column:
-    """The shortest runs from and up to each line: numbers of the first and last line, and hash."""
-    numbered = F.transform(lines(text), lambda x, i: F.struct(i.alias("i"), trimmed(x).alias("x")))
+    """The windows from and up to each line: numbers of the first and last line, hash, and fingerprint."""
+    numbered = F.transform(F.transform(lines(text), trimmed), lambda x, i: F.struct(F.xxhash64(x).alias("h"), i.alias("i"), x.alias("x")))
     # from each line's start to the end of the line that holds the last character needed
     pattern = F.lit(f"(?dm)^(?=([^\\n]{{{least_chars},}}+|(?:\\n?+[^\\n]){{{least_chars}}}+[^\\n]*+))[^\\n]*+")
     shortest = lambda joined: F.regexp_extract_all(joined, pattern, F.lit(1))
     chars = lambda x: F.length(F.replace(x, F.lit("\n"), F.lit("")))
     breaks = lambda x: F.length(x) - chars(x)
-    run = lambda own, a, z, x: F.struct(own[a]["i"].alias("first_line"), own[z]["i"].alias("last_line"), F.xxhash64(x).alias("run_hash"))
+    smallest = lambda own, a, z: once(F.array_min(F.slice(own, a + 1, z - a + 1)), lambda e: F.struct(e["h"].alias("hash"), e["i"].alias("line")))
+    run = lambda own, a, z, x: F.struct(own[a]["i"].alias("first_line"), own[z]["i"].alias("last_line"), F.xxhash64(x).alias("run_hash"), smallest(own, a, z).alias("mark"))
 
     def of(own: Column) -> Column:
         joined, last = F.array_join(F.transform(own, lambda e: e["x"]), "\n"), F.size(own) - 1
@@ -46,11 +50,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sorts before all others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_hash"), F.explode(_runs(F.col(text_col), least_chars)).alias("r")).select("row_id", "row_hash", "r.*")
-    shared = rows.groupBy(F.col("run_hash").alias("shared")).count().where("count > 1").select("shared").checkpoint()
-    found = rows.join(small_side(shared), F.col("run_hash") == F.col("shared"), "left_semi").checkpoint()
+    windows = docs.select(F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_hash"), _runs(F.col(text_col), least_chars).alias("runs"))
+    marks = windows.select(F.explode(F.array_distinct(F.transform("runs", lambda r: r["mark"]))["hash"]).alias("shared"))
+    shared = marks.groupBy("shared").count().where("count > 1").select("shared").checkpoint()
+    rows = windows.select("row_id", "row_hash", F.explode("runs").alias("r")).select("row_id", "row_hash", "r.*")
+    found = rows.join(small_side(shared), F.col("mark.hash") == F.col("shared"), "left_semi").drop("mark").checkpoint()
     place = F.struct("row_id", "row_hash", "first_line")
-    first = found.groupBy(F.col("run_hash").alias("of")).agg(F.min(place).alias("first")).checkpoint()
+    first = found.groupBy(F.col("run_hash").alias("of")).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("of", "first").checkpoint()
     # runs sorted by their first lines are sorted by their last ones too, so each adds the lines before the next
     own_lines = lambda s: F.transform(s, lambda r, k: F.sequence(r["first_line"], F.least(r["last_line"], F.greatest(r["first_line"], F.coalesce(F.get(s, k + 1)["first_line"] - 1, r["last_line"])))))
     later = (
