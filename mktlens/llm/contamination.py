@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mktlens.llm.joins import same_document, small_side
+from mktlens.llm.joins import documents_in
 from mktlens.llm.words import find_words, slices
 from mktlens.session import ensure_checkpoint_dir
 
@@ -229,7 +229,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
+    """``docs`` without those that hold a benchmark item, in all their own columns.
+
+    Null and empty texts hold none, and repeated rows go or stay together.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     leaked = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("of_id"), F.col("row_hash").alias("of_hash")).distinct().checkpoint()
-    return docs.join(small_side(leaked), same_document(id_col, text_col, "of_id", "of_hash"), "left_anti")
+    return documents_in(docs, leaked, id_col, text_col, "left_anti")

@@ -20,3 +20,12 @@ def small_side(table: DataFrame, row_bytes: int | Column = 64) -> DataFrame:
 def same_document(id_col: str, text_col: str, other_id: str, other_hash: str) -> Column:
     """Whether a row has the id, which may be null, and the text hash of another table's columns."""
     return F.col(id_col).eqNullSafe(F.col(other_id)) & (F.xxhash64(text_col) == F.col(other_hash))
+
+
+def documents_in(docs: DataFrame, table: DataFrame, id_col: str, text_col: str, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` that ``table`` names by of_id and of_hash; with ``left_anti``, the others.
+
+    Columns of ``docs`` keep their values, whatever their names.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    return rows.join(small_side(table), same_document(f"doc.{id_col}", f"doc.{text_col}", "of_id", "of_hash"), how).select("doc.*")

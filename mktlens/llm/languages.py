@@ -8,20 +8,21 @@ A text scores the mean over its words, and the highest mean wins.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mktlens.llm.words import slices
 
 WORD = r"\p{L}[\p{L}\p{M}]*"
 LONGEST = 5
-TOP_FEATURES = 20_000
 UNSEEN = -16.0
 CACHE_LIMIT = 300_000
 _WORDS = regex.compile(WORD)
@@ -33,47 +34,63 @@ def _grams(text: Column, size: int) -> Column:
     return F.transform(places, lambda i: F.concat(F.lit(f"{size}:"), F.substring(text, i, F.lit(size))))
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 1_000, seed: int = 7) -> tuple[list[str], dict[str, np.ndarray]]:
-    """The languages, most frequent first, and the log frequencies of words (``w:``) and n-grams (``5:`` to ``1:``).
+# Logarithmic frequencies of a word (``w:``) or an n-gram (``5:`` to ``1:``) in the languages that have it.
+Model = dict[str, dict[int, float]]
+
+
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 300, seed: int = 7) -> tuple[list[str], Model]:
+    """The languages, most frequent first, and the frequencies of all words and n-grams of the sample.
 
     Learns from a random sample of about ``rows_per_language`` rows of each
-    language, and keeps the ``TOP_FEATURES`` commonest words, and as many n-grams
-    of each length, of each language. Rows without a text or a
-    language teach nothing.
+    language, whose texts never leave the tasks that read them. Rows without a text
+    or a language teach nothing.
     """
     rows = labelled.select(F.col(lang_col).alias("tongue"), F.col(text_col).alias("body")).where("tongue IS NOT NULL AND body IS NOT NULL")
-    sizes = rows.groupBy("tongue").agg(F.count("*").alias("rows"))
-    sample = rows.join(sizes.withColumnRenamed("tongue", "of"), F.col("tongue") == F.col("of")).where(F.rand(seed) * F.col("rows") < rows_per_language)
+    sizes = [(r.tongue, r.rows) for r in rows.groupBy("tongue").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "tongue").collect()]
+    if not sizes:
+        return [], {}
+    column = {lang: i for i, (lang, _) in enumerate(sizes)}
+    sample = rows.sampleBy("tongue", {lang: min(1.0, rows_per_language / n) for lang, n in sizes}, seed)
     words = sample.select("tongue", F.explode(F.regexp_extract_all(F.lower("body"), F.lit(WORD), 0)).alias("word")).groupBy("tongue", "word").agg(F.count("*").alias("n"))
     grams = F.flatten(F.array(*(_grams(F.concat(F.lit(" "), "word", F.lit(" ")), size) for size in range(1, LONGEST + 1))))
-    features = words.select("tongue", "n", F.explode(F.concat(F.array(F.concat(F.lit("w:"), "word")), grams)).alias("feature")).groupBy("tongue", F.substring("feature", 1, 1).alias("kind"), "feature").agg(F.sum("n").alias("n"))
-    each = Window.partitionBy("tongue", "kind")
-    best = features.select("*", F.row_number().over(each.orderBy(F.desc("n"), "feature")).alias("place"), F.sum("n").over(each).alias("total")).where(F.col("place") <= TOP_FEATURES)
-    languages = [r.tongue for r in sizes.orderBy(F.desc("rows"), "tongue").collect()]
-    column = {lang: i for i, lang in enumerate(languages)}
-    model: dict[str, np.ndarray] = {}
-    for r in best.select("tongue", "feature", F.log(F.col("n") / F.col("total")).alias("score")).toLocalIterator():
-        model.setdefault(r.feature, np.full(len(languages), UNSEEN))[column[r.tongue]] = r.score
-    return languages, model
+    features = words.select("tongue", "n", F.explode(F.concat(F.array(F.concat(F.lit("w:"), "word")), grams)).alias("feature")).groupBy("tongue", "feature").agg(F.sum("n").alias("n"))
+    model: Model = {}
+    totals: Counter = Counter()
+    for r in features.toLocalIterator():
+        model.setdefault(r.feature, {})[column[r.tongue]] = r.n
+        totals[r.feature[0], column[r.tongue]] += r.n
+    for feature, counts in model.items():
+        for lang, n in counts.items():
+            counts[lang] = math.log(n / totals[feature[0], lang])
+    return [lang for lang, _ in sizes], model
 
 
 class Scorer:
     """Adds up the scores of the words inside a run of non-white characters, and keeps what it has met."""
 
-    def __init__(self, languages: int, model: dict[str, np.ndarray]) -> None:
+    def __init__(self, languages: int, model: Model) -> None:
         self.languages, self.model, self.met = languages, model, {}
 
-    def word(self, word: str) -> np.ndarray:
-        known = self.model.get(f"w:{word}")
-        if known is not None:
-            return known
+    def mean(self, features: list[dict[int, float]]) -> list[float]:
+        """Mean score of features per language; a language without a feature scores it ``UNSEEN``."""
+        above = [0.0] * self.languages
+        for feature in features:
+            for lang, score in feature.items():
+                above[lang] += score - UNSEEN
+        return [UNSEEN + x / len(features) for x in above]
+
+    def word(self, word: str) -> list[float]:
+        known = self.model.get("w:" + word)
+        if known:
+            return self.mean([known])
         padded = f" {word} "
         for size in range(LONGEST, 0, -1):
-            grams = (self.model.get(f"{size}:{padded[i : i + size]}") for i in range(len(padded) - size + 1))
-            found = [g for g in grams if g is not None]
+            kind = f"{size}:"
+            grams = (self.model.get(kind + padded[i : i + size]) for i in range(len(padded) - size + 1))
+            found = [g for g in grams if g]
             if found:
-                return np.mean(found, axis=0)
-        return np.full(self.languages, UNSEEN)
+                return self.mean(found)
+        return [UNSEEN] * self.languages
 
     def run(self, run: str) -> np.ndarray:
         """Score per language, and last the number of words."""
@@ -88,7 +105,7 @@ class Scorer:
         return total
 
 
-def identify_languages(docs: DataFrame, languages: list[str], model: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, languages: list[str], model: Model, text_col: str = "text") -> DataFrame:
     """``docs`` without its text, with lang_pred and score.
 
     lang_pred is one of ``languages``, or ``und`` for a text that is null, has no

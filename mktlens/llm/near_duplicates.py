@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mktlens.llm.components import connected_components
-from mktlens.llm.joins import same_document, small_side
+from mktlens.llm.joins import documents_in, small_side
 from mktlens.llm.words import find_words, mix, slices
 from mktlens.session import ensure_checkpoint_dir
 
@@ -240,10 +240,11 @@ def _link_rest(members: DataFrame, chosen: DataFrame, links: DataFrame, percent:
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, and one of repeated rows.
 
-    Different texts under one id stay or go together.
+    Different texts under one id stay or go together. Null texts and texts without
+    words have no duplicates but repeated rows. All columns keep their values.
     """
     kept = near_duplicates(docs, id_col, text_col, shingle, percent).where("kept").groupBy(F.col(id_col).alias("of_id"), F.col("row_hash").alias("of_hash")).agg(F.count("*").alias("copies")).checkpoint()
-    found = lambda table: docs.join(small_side(table), same_document(id_col, text_col, "of_id", "of_hash"), "left_semi")
+    found = lambda table: documents_in(docs, table, id_col, text_col)
     repeated = kept.where("copies > 1")
     if not repeated.limit(1).count():
         return found(kept)

@@ -22,8 +22,7 @@ from mktlens.llm.tokens import word_ids
 from mktlens.llm.words import slices
 from mktlens.session import ensure_checkpoint_dir
 
-STEPS = 300
-TRIPLES = 200_000
+STEPS = 100
 
 
 def _patterns(histogram: np.ndarray) -> np.ndarray:
@@ -34,9 +33,7 @@ def _patterns(histogram: np.ndarray) -> np.ndarray:
     pairs = have[(have * 2 <= size) & (have > 0)]
     pairs = pairs[histogram[size - pairs] > 0]
     pairs = pairs[pairs < size]
-    # the commonest lengths stand for all if there are too many triples
-    common = have[np.argsort(-histogram[have], kind="stable")][: int((6 * TRIPLES) ** 0.5)]
-    a, b = np.meshgrid(common, common, indexing="ij")
+    a, b = np.meshgrid(have, have, indexing="ij")
     c = size - a - b
     good = (a <= b) & (b <= c) & (c > 0)
     a, b, c = a[good], b[good], c[good]

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mktlens.llm.joins import small_side
 from mktlens.llm.native import lines, once, trimmed, words
 from mktlens.session import ensure_checkpoint_dir
 
@@ -91,32 +92,41 @@ def quality_limits(measured: DataFrame, lang_col: str = "lang", source_col: str
         return F.when((F.col(f"{side}.n") >= SMALL_GROUP) & (middle <= usual) & (at("sketches", rule, UPPER) > bound), bound)
 
     bounded = lambda rule: F.least(limit("sketches", rule), wider_limit("wide", rule), wider_limit("all", rule))
-    return tables.withColumn("sketches", chosen).select("of_lang", "of_source", F.struct(*(bounded(rule).alias(rule) for rule in RULES)).alias("limits"))
+    return tables.withColumn("sketches", chosen).select("of_lang", "of_source", F.struct(*(bounded(rule).alias(rule) for rule in RULES)).alias("limits")).checkpoint()
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """``measured`` with base_failed (too short or mostly repetition) and kept."""
+    """``measured`` with a struct ``verdict`` of base_failed (too short or mostly repetition) and kept."""
     m = F.col("measures")
     failed = (m["n_words"] < FEWEST_WORDS) | (100 * m["n_repeat_words"] > MOST_REPEATED * m["n_words"])
     passed = F.lit(True)
     for rule in RULES:
         passed = passed & (_share(rule) <= F.col(f"limits.{rule}"))
-    joined = measured.join(limits, F.col(lang_col).eqNullSafe(F.col("of_lang")) & F.col(source_col).eqNullSafe(F.col("of_source")))
-    return joined.withColumns({"base_failed": failed, "kept": ~failed & passed}).drop("of_lang", "of_source", "limits")
+    joined = measured.join(small_side(limits, 256), F.col(lang_col).eqNullSafe(F.col("of_lang")) & F.col(source_col).eqNullSafe(F.col("of_source")))
+    return joined.select(*measured.columns, F.struct(failed.alias("base_failed"), (~failed & passed).alias("kept")).alias("verdict"))
 
 
 def rate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """One row per document: ``id_col``, its measures, base_failed and kept."""
+    """One row per document: ``id_col``, its measures, base_failed and kept.
+
+    A null text is an empty one, which fails. Repeated rows are rated alike, and null
+    languages and sources are groups of their own.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("body"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
     measured = measure(rows, "body").drop("body").checkpoint()
     rated = judge(measured, quality_limits(measured))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return rated.select(F.col("row_id").alias(id_col), *(F.col(f"measures.{c}").alias(c) for c in names), "base_failed", "kept")
+    return rated.select(F.col("row_id").alias(id_col), *(F.col(f"measures.{c}").alias(c) for c in names), "verdict.*")
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns; they are measured once for the limits and once to decide."""
+def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+    """The documents that :func:`rate_documents` keeps, with all their own columns unchanged.
+
+    They are measured once for the limits and once to decide, and their texts are
+    not shuffled.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
-    measured = measure(docs)
-    return judge(measured, quality_limits(measured)).where("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).alias("body"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
+    measured = measure(rows, "body")
+    return judge(measured, quality_limits(measured)).where("verdict.kept").select("doc.*")
