@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from mktlens.llm.contamination import drop_leaks
 from mktlens.llm.line_dedup import remove_repeated_lines
+from mktlens.llm.native import words
 from mktlens.llm.near_duplicates import drop_near_duplicates
 from mktlens.llm.packing import pack
-from mktlens.llm.quality import keep_good
+from mktlens.llm.quality import FEWEST_WORDS, keep_good
 from mktlens.llm.tokens import tokenizer_path
 from mktlens.session import checkpoint_root, fresh_subdir
 
@@ -25,8 +26,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without line runs of earlier ones; those that lose all their lines go."""
-    left = remove_repeated_lines(docs).where(F.expr("lines_removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'"))
+    """Documents without line runs of earlier ones; those left with too few words for the quality rules go.
+
+    A near copy of an earlier document would otherwise stay as the few lines in which it differs.
+    """
+    left = remove_repeated_lines(docs).where((F.col("lines_removed") == 0) | (F.size(words(F.col("text"))) >= FEWEST_WORDS))
     return left.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
@@ -55,7 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents; results stay in a new folder beside the session's checkpoints."""
+    """All stages over the folder's documents; results stay in a new folder beside the session's checkpoints.
+
+    Null and empty texts fail the quality rules, and of repeated rows one stays.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     root = fresh_subdir(checkpoint_root(spark), "corpus")
     for number, (_, stage) in enumerate(STAGES):
