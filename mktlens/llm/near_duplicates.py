@@ -6,12 +6,13 @@ linked if their sets have a Jaccard similarity of ``percent`` / 100 or more.
 1. Each set gives ``BANDS`` x ``BAND_SIZE`` SetSketch registers: smallest hash
    values on an exponentially spaced scale, so that equal registers are as
    likely as the similarity. Equal sets fall into one class first.
-2. Classes that agree on all registers of a band form families. At a similarity
-   of 0.8 a link misses every band with a probability below 1 in 10 million.
-3. Inside a family, the joint likelihood of two sketches rules out most pairs
-   and the full sets decide the rest. Members that are already connected are
+2. Classes that agree on all registers of a band are candidates. At a similarity
+   of 0.8 a link misses every band with a probability below 1 in 10 million. The
+   joint likelihood of two sketches rules out most pairs, and what it connects forms
+   families. Documents that only share a template are told apart here.
+3. Inside a family, the full sets decide. Members that are already connected are
    not compared, so a family of near copies costs about one comparison each.
-   Large families are cut into blocks, so that no task holds a whole one.
+   Large bands and families are cut into blocks, so that no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ REGISTERS = BANDS * BAND_SIZE
 SPACING = 1.001
 TOP_REGISTER = 2**16 - 1
 BLOCK_SHINGLES = 4_000_000
+BLOCK_SKETCHES = 20_000
 UNLIKELY = 30.0
 
 _XOR = (mix(np.arange(REGISTERS), 11) >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -76,8 +78,8 @@ def _signatures(size: int):
                 bands = mix(packed.view(np.uint64)) + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                 bounds = pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row_id"), part.column("row_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(bounds, pa.array(bands.ravel().view(np.int64)))],
-                    names=["row_id", "row_hash", "n_shingles", "set_key", "bands"],
+                    [part.column("row_id"), part.column("row_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(bounds, pa.array(bands.ravel().view(np.int64))), pa.array([r.tobytes() for r in packed], pa.binary())],
+                    names=["row_id", "row_hash", "n_shingles", "set_key", "bands", "sketch"],
                 )
 
     return run
@@ -97,7 +99,7 @@ def _members(size: int):
     return run
 
 
-def _plausible(mine: np.ndarray, others: np.ndarray, n: int, sizes: np.ndarray, similarity: float) -> np.ndarray:
+def _plausible(mine: np.ndarray, others: np.ndarray, n: int | np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
     """Whether two sketches' registers can come from sets at least so similar, by the joint likelihood.
 
     Of all registers, those above, below and equal follow a multinomial
@@ -113,6 +115,80 @@ def _plausible(mine: np.ndarray, others: np.ndarray, n: int, sizes: np.ndarray,
     return (ratio <= UNLIKELY) | (seen[2] >= expected[2])
 
 
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.array([np.frombuffer(x, np.uint16) for x in column.to_pylist()], np.uint16).reshape(-1, REGISTERS)
+
+
+def _alike(percent: int, mine: np.ndarray, others: np.ndarray, n: int | np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with these sketches and sizes may be linked."""
+    return (100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n)) & _plausible(mine, others, n, sizes, percent / 100)
+
+
+def _likely_pairs(percent: int):
+    """Pairs of a class and its band's first class that may be linked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            n, m = (b.column(c).to_numpy() for c in ("n_a", "n_b"))
+            good = pa.array(_alike(percent, _sketches(b.column("sketch_a")), _sketches(b.column("sketch_b")), n, m))
+            yield pa.RecordBatch.from_arrays([b.column(c).filter(good) for c in ("a", "b")], names=["a", "b"])
+
+    return run
+
+
+def _strays(percent: int):
+    """Compares the strays of one part of a band with one block of all its classes, and connects their labels."""
+
+    def run(table: pa.Table) -> pa.Table:
+        node, label, n, stray = (table.column(c).to_numpy() for c in ("node", "label", "n_shingles", "stray"))
+        sketch, found = _sketches(table.column("sketch")), []
+        # a class may be here both as a stray and as a member
+        inside = np.flatnonzero(~stray)
+        _, label = np.unique(label, return_inverse=True)
+        for i in np.flatnonzero(stray):
+            others = inside[label[inside] != label[i]]
+            # far too few equal registers for a link, whatever the likelihood
+            others = others[np.count_nonzero(sketch[others] == sketch[i], axis=1) >= (percent / 100 - 0.35) * REGISTERS]
+            others = others[_alike(percent, sketch[i], sketch[others], n[i], n[others])] if len(others) else others
+            for own in np.unique(label[others]):
+                found.append((node[i], node[others[label[others] == own][0]]))
+                label[label == own] = label[i]
+        return pa.table({c: pa.array([pair[k] for pair in found], pa.int64()) for k, c in enumerate("ab")})
+
+    return run
+
+
+def _families(classes: DataFrame, percent: int) -> DataFrame:
+    """node and component of all classes that chains of likely links connect.
+
+    Every class is first compared with the first one of each of its bands, which
+    connects nearly all copies. In bands where that leaves several components, the
+    classes outside the largest one are compared with all.
+    """
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").select(F.col("band").alias("shared"), "b")
+    held = banded.join(shared, F.col("band") == F.col("shared")).select("node", "band", "b").checkpoint()
+    side = lambda c: classes.select(F.col("node").alias(f"of_{c}"), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+    pairs = held.where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    pairs = pairs.join(side("a"), F.col("a") == F.col("of_a")).join(side("b"), F.col("b") == F.col("of_b"))
+    near = connected_components(pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(_likely_pairs(percent), "a long, b long")).checkpoint()
+
+    known = near.withColumnRenamed("node", "member")
+    labelled = held.join(known, F.col("node") == F.col("member"), "left").select("node", "band", F.coalesce("component", "node").alias("label"))
+    parts = labelled.groupBy("band", "label").count().groupBy(F.col("band").alias("of")).agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("most")).where("all > most")
+    blocks = lambda n: F.ceil(n / BLOCK_SKETCHES).cast("int")
+    open_ = labelled.join(parts, F.col("band") == F.col("of")).select("node", "band", "label", (F.col("label") != F.col("main")).alias("outside"), blocks(F.col("all")).alias("blocks"), blocks(F.col("all") - F.col("most")).alias("parts"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    deal = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    members = open_.select("band", "node", "label", F.lit(False).alias("stray"), deal("blocks").alias("block"), every("parts").alias("part"))
+    strays = open_.where("outside").select("band", "node", "label", F.lit(True).alias("stray"), every("blocks").alias("block"), deal("parts").alias("part"))
+    sketched = members.union(strays).join(classes.select(F.col("node").alias("known"), "n_shingles", "sketch"), F.col("node") == F.col("known")).drop("known")
+    more = sketched.groupBy("band", "block", "part").applyInArrow(_strays(percent), "a long, b long").checkpoint()
+    if not more.limit(1).count():
+        return near
+    return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+
+
 def link_family(nodes: np.ndarray, labels: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all members which any chain of links connects.
 
@@ -181,17 +257,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_hash"), F.col(text_col).alias("body"))
     kind = docs.schema[id_col].dataType.simpleString()
-    signed = rows.mapInArrow(_signatures(shingle), f"row_id {kind}, row_hash long, n_shingles long, set_key binary, bands array<long>").checkpoint()
+    signed = rows.mapInArrow(_signatures(shingle), f"row_id {kind}, row_hash long, n_shingles long, set_key binary, bands array<long>, sketch binary").checkpoint()
     classes = (
         signed.where("set_key IS NOT NULL")
         .groupBy("set_key")
-        .agg(F.min("row_id").alias("lowest"), F.min(F.struct("row_hash", "row_id")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        .agg(F.min("row_id").alias("lowest"), F.min(F.struct("row_hash", "row_id")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-    banded = classes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").select(F.col("band").alias("shared"), "b")
-    families = connected_components(banded.join(shared, F.col("band") == F.col("shared")).select(F.col("node").alias("a"), "b"))
+    families = _families(classes, percent)
 
     sized = classes.select(F.col("node").alias("member"), "first", "n_shingles").join(families, F.col("member") == F.col("node"))
     blocks = sized.groupBy(F.col("component").alias("family")).agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
