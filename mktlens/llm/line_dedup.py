@@ -50,7 +50,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sorts before all others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    windows = docs.select(F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_hash"), _runs(F.col(text_col), least_chars).alias("runs"))
+    windows = docs.select(F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_hash"), _runs(F.col(text_col), least_chars).alias("runs")).checkpoint()
     marks = windows.select(F.explode(F.array_distinct(F.transform("runs", lambda r: r["mark"]))["hash"]).alias("shared"))
     shared = marks.groupBy("shared").count().where("count > 1").select("shared").checkpoint()
     rows = windows.select("row_id", "row_hash", F.explode("runs").alias("r")).select("row_id", "row_hash", "r.*")
