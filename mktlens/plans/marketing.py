@@ -15,6 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mktlens.operators import buying as B
 from mktlens.operators import campaigns as C
 from mktlens.operators import churn as M
 from mktlens.operators import content as T
@@ -24,6 +25,7 @@ from mktlens.operators import insights as I
 from mktlens.operators import markets as K
 from mktlens.operators import profiling as P
 from mktlens.operators import references as R
+from mktlens.operators import response as E
 from mktlens.schemas import RAW_TABLES
 from mktlens.session import ensure_checkpoint_dir, fresh_subdir, output_root
 from mktlens.sources.exports import load_exports
@@ -424,6 +426,24 @@ def campaign_profit(spark, root):
     return C.campaign_profit(d.raw("campaigns"), d.posts, d.content, d.delivery, d.influencers, d.orders)
 
 
+def claimed_revenue_check(spark, root):
+    """Sales claimed by ad platforms and creators per campaign and month, next to the orders received."""
+    d = _open(spark, root)
+    return E.claimed_revenue_check(d.raw("campaigns"), d.raw("campaign_daily"), d.raw("influencers"), d.raw("purchases"))
+
+
+def product_post_effect(spark, root):
+    """Orders of a product in the week before and the week after each post that shows it."""
+    d = _open(spark, root)
+    return E.product_post_effect(d.raw("posts"), d.raw("purchases"), d.as_of)
+
+
+def engagement_build_up(spark, root):
+    """How much of their final engagement posts have 6 to 72 hours after publication."""
+    d = _open(spark, root)
+    return E.engagement_build_up(d.raw("posts"), d.raw("engagement"))
+
+
 # ---------------------------------------------------------------------------
 # Customers and retention
 
@@ -433,6 +453,26 @@ def second_order_paths(spark, root):
     return U.second_order_paths(d.raw("purchases"), d.raw("products"))
 
 
+def rfm_scores(spark, root):
+    """How recently, how often and for how much every buyer ordered, scored from 1 to 5."""
+    d = _open(spark, root)
+    ensure_checkpoint_dir(spark)
+    return B.rfm_scores(B.buyer_totals(d.raw("purchases")).checkpoint(), d.raw("customers"))
+
+
+def also_bought(spark, root):
+    """For each product, the five products that the same people buy most."""
+    d = _open(spark, root)
+    ensure_checkpoint_dir(spark)
+    return B.also_bought(B.product_buyers(d.raw("purchases"), d.raw("products"), d.raw("customers")).checkpoint(), d.raw("products"))
+
+
+def revenue_forecast(spark, root):
+    """Weekly revenue per sales channel: the next quarter forecast, and the last one as a test."""
+    d = _open(spark, root)
+    return B.revenue_forecast(d.raw("purchases"), d.as_of)
+
+
 def revenue_restatement(spark, root):
     """How complete each month's revenue was as late orders kept arriving."""
     return U.revenue_restatement(_open(spark, root).raw("purchases"))
