@@ -56,6 +56,14 @@ def test_large_baskets_are_dealt_to_several_tasks(spark):
     assert normalise(B.also_bought(bought, products, n=30, slice_size=4).collect()) == normalise(whole)
 
 
+def test_pairs_of_products_are_never_broadcast(spark):
+    products = _products(spark)
+    bought = B.product_buyers(raw(spark, "purchases", [_order(1), _order(2, pid=2)]), products, _customers(spark, (1,)))
+    plan = B.also_bought(bought, products)._jdf.queryExecution().executedPlan().toString()
+    after_pairing = plan[: plan.index("explode(slice(items")]
+    assert after_pairing.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in after_pairing
+
+
 def test_forecast_extends_the_trend_and_never_sees_the_test_weeks(spark):
     end = dt.date(2026, 6, 30)
     # made up: revenue grows by 10 a week; the last 13 weeks break the trend
