@@ -48,6 +48,12 @@ def test_every_amount_of_a_campaign_counts_once(spark):
     ]
 
 
+def test_campaign_sums_need_no_sorted_rows(spark, odd):
+    plan = plans.campaign_profit(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    sums = plan[: plan.index("Union")].splitlines()[-4:]
+    assert any("HashAggregate" in line for line in sums) and not any("SortAggregate" in line for line in sums)
+
+
 def test_second_orders_with_a_buyer_who_places_a_third_of_all(spark):
     rows = [
         _order(1, 1, "2025-02-01", 1), _order(2, 1, "2025-02-01", 2), _order(3, 1, "2025-01-31", 1),  # Home, then Home a day later
