@@ -119,6 +119,25 @@ def test_quarterly_models_are_kept_and_used_again(spark, odd, monkeypatch):
         assert r.Alert == (r.Risk == "High Risk" and r.RiskBefore != "High Risk")
 
 
+def test_the_forest_does_not_depend_on_the_number_of_shuffle_partitions(spark):
+    n = F.col("id")
+    buyers = spark.range(400).select(
+        n.alias("CustomerID"), (n % 3 == 0).cast("long").alias("IsChurned"), *[(n * k % 17).alias(c) for k, c in enumerate(M.FEATURES, 2) if not c.endswith("_enc")],
+        *[(n % k).cast("string").alias(c) for k, c in enumerate(M.ENCODED, 2)],
+    )
+    before, forests = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (3, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            model, _, frame = plans._train(buyers, 3, 3)
+            assert frame.rdd.getNumPartitions() == plans.TRAIN_PARTITIONS
+            frame.unpersist()
+            forests.append(model.stages[-1].toDebugString.split("\n", 1)[1])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert forests[0] == forests[1]
+
+
 def test_the_scoring_model_is_kept(spark, odd, monkeypatch):
     plans.churn_scores(spark, odd).count()
     monkeypatch.setattr(M, "train_churn_model", None)
